@@ -99,7 +99,7 @@ def missing_value_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_value_strategy(enriched_flights(spark, data_dir))
 
 
-def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_flights(spark, data_dir)
 
 
