@@ -156,4 +156,6 @@ def label_prevalence(modeling: DataFrame) -> DataFrame:
 
 def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows in export order (smallest RECORD_ID), as a distributed top-n."""
-    return df.orderBy(F.col(RECORD_KEY).asc_nulls_last()).limit(n)
+    from tarmac.sources.tables import export_order
+
+    return df.orderBy(*export_order(df)).limit(n)

@@ -113,7 +113,12 @@ def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """
     if n is None or n <= 0:
         return flights
-    return flights.orderBy(F.col(RECORD_KEY).asc_nulls_last()).limit(int(n))
+    return flights.orderBy(*export_order(flights)).limit(int(n))
+
+
+def export_order(df: DataFrame) -> list:
+    """RECORD_ID first; the other columns only settle ties between rows that share it."""
+    return [F.col(RECORD_KEY).asc_nulls_last()] + [F.col(f"`{c}`").asc_nulls_last() for c in df.columns if c != RECORD_KEY]
 
 
 @dataclass
