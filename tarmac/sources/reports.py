@@ -24,18 +24,36 @@ def write_report_csv(df: DataFrame, path: str) -> str:
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("emptyValue", '""')
         .csv(path)
     )
     return path
 
 
+# Quoted empty fields are read as this placeholder first, so that they stay
+# apart from unquoted empty fields (nulls), then turned back into "".
+_EMPTY_MARK = "\u0001"
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_report_csv` under a declared schema."""
-    return (
+    """Read a report written by :func:`write_report_csv` under a declared schema.
+
+    Nulls come back as nulls and empty strings as empty strings.
+    """
+    from pyspark.sql import functions as F
+
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
