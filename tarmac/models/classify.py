@@ -42,6 +42,8 @@ class TrainingConfig:
     forest_max_depth: int = 18
     forest_min_leaf: int = 20
     forest_max_bins: int = 32
+    # Memory for split statistics per pass: more nodes are split per pass over the data.
+    forest_max_memory_mb: int = 1024
 
 
 @dataclass
@@ -157,6 +159,9 @@ def fit_forest(data: TrainingData) -> PipelineModel:
         featureSubsetStrategy="sqrt",
         impurity="gini",
         seed=c.seed,
+        maxMemoryInMB=c.forest_max_memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     fitted = rf.fit(data.encoded_train())
     return PipelineModel(stages=list(data.encoding.stages(data.split.sparkSession)) + [fitted])

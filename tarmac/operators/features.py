@@ -156,14 +156,22 @@ def drop_incomplete(df: DataFrame, features: list[str] | None = None) -> DataFra
     return df.dropna(subset=wanted)
 
 
-def modeling_table(enriched: DataFrame, threshold: float = DELAY_THRESHOLD, quantile: float = BUSY_QUANTILE) -> DataFrame:
+def modeling_table(
+    enriched: DataFrame,
+    threshold: float = DELAY_THRESHOLD,
+    quantile: float = BUSY_QUANTILE,
+    flights: DataFrame | None = None,
+) -> DataFrame:
     """Completed flights with the seven derived columns and complete features.
 
     Busy routes are counted over the completed rows before incomplete rows are
-    dropped; that order is part of the definition.
+    dropped; that order is part of the definition. Enrichment keeps every
+    flight, so when the unenriched ``flights`` are given the route counts are
+    taken from them and skip the reference joins.
     """
     completed = completed_flights(enriched)
-    return drop_incomplete(modeling_features(completed, threshold, quantile))
+    busy = fit_busy_routes(completed_flights(flights if flights is not None else enriched), quantile)
+    return drop_incomplete(modeling_features(completed, threshold, quantile, busy=busy))
 
 
 def row_passes_modeling(df: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:

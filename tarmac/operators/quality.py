@@ -81,34 +81,32 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str | None = None, approximate: bool = False) -> DataFrame:
     """Per column: position, dtype, missing count and percent (3 decimals), distinct known values.
 
-    ``approximate`` replaces the exact distinct counts with HyperLogLog++
-    estimates (about 1% relative error), which need no shuffle of the values.
+    Each column is profiled by its own small aggregate and the one-row results
+    are stacked. A branch reads only its own column, the branches run side by
+    side, and an exact distinct count over one column needs no row expansion
+    (a single distinct aggregate deduplicates map-side). ``approximate``
+    replaces the exact counts with HyperLogLog++ estimates (about 1% relative
+    error), which need no shuffle of the values at all.
     """
-    names = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(names):
-        aggs.append(F.count_if(_is_missing(df, c)).alias(f"__m{i}"))
+    parts = []
+    for i, c in enumerate(df.columns):
         known = _known(df, c)
-        if approximate:
-            aggs.append(F.approx_count_distinct(known, APPROX_DISTINCT_RSD).alias(f"__u{i}"))
-        else:
-            aggs.append(F.count_distinct(known).alias(f"__u{i}"))
-    stats = df.agg(*aggs)
-    rows = F.col("__rows")
-    entries = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.lit(i).cast("int").alias("position"),
-            F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
-            F.col(f"__m{i}").cast("bigint").alias("missing"),
-            F.when(rows == 0, F.lit(0.0))
-            .otherwise(round_half_even(F.col(f"__m{i}") * 100.0 / rows, 3))
-            .alias("missing_pct"),
-            F.col(f"__u{i}").cast("bigint").alias("unique_values"),
+        distinct = F.approx_count_distinct(known, APPROX_DISTINCT_RSD) if approximate else F.count_distinct(known)
+        rows = F.count(F.lit(1))
+        missing = F.count_if(_is_missing(df, c))
+        parts.append(
+            df.select(F.col(f"`{c}`")).agg(
+                F.lit(c).alias("column"),
+                F.lit(i).cast("int").alias("position"),
+                F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
+                missing.cast("bigint").alias("missing"),
+                F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(missing * 100.0 / rows, 3)).alias("missing_pct"),
+                distinct.cast("bigint").alias("unique_values"),
+            )
         )
-        for i, c in enumerate(names)
-    ]
-    out = stats.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out

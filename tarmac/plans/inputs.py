@@ -21,7 +21,8 @@ def enriched_flights(spark: SparkSession, data_dir: str, row_limit: int = 0) ->
 
 
 def modeling_rows(spark: SparkSession, data_dir: str, row_limit: int = 0) -> DataFrame:
-    return modeling_table(enriched_flights(spark, data_dir, row_limit))
+    t = load_tables(spark, data_dir, row_limit)
+    return modeling_table(enrich_flights(t.flights, t.airlines, t.airports), flights=t.flights)
 
 
 def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,15 +72,26 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return raw.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a parquet or headed CSV table under a declared schema."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, min_partitions: int | None = None) -> DataFrame:
+    """Read a parquet or headed CSV table under a declared schema.
+
+    A table stored as very few parquet row groups arrives as fewer scan tasks
+    than the session can run at once; it is then spread over
+    ``min_partitions`` (default: the default parallelism) so that later stages
+    are not single-threaded. A large table split over many files already has
+    enough scan tasks and is read as it is.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
     if path.lower().rstrip("/").endswith(".csv"):
         df = _read_csv(spark, path, schema)
     else:
         df = spark.read.schema(schema).parquet(path)
-    return normalize_missing(df.select(*[f.name for f in schema.fields]))
+    df = normalize_missing(df.select(*[f.name for f in schema.fields]))
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def table_path(data_dir: str, name: str) -> str:
