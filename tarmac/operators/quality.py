@@ -19,8 +19,9 @@ STRATEGY_TARGET = "target"
 STRATEGY_IMPUTE_OR_DROP = "impute_or_drop"
 TARGET_COLUMN = "ARRIVAL_DELAY"
 
-# Relative standard deviation of the approximate distinct counts.
-APPROX_DISTINCT_RSD = 0.01
+# Relative standard deviation of the approximate distinct counts: 5% is about
+# 2.5 standard errors, and each sketch stays a few kilobytes.
+APPROX_DISTINCT_RSD = 0.02
 
 
 def _is_missing(df: DataFrame, name: str):
@@ -85,7 +86,7 @@ def column_profile(df: DataFrame, table_name: str | None = None, approximate: bo
     are stacked. A branch reads only its own column, the branches run side by
     side, and an exact distinct count over one column needs no row expansion
     (a single distinct aggregate deduplicates map-side). ``approximate``
-    replaces the exact counts with HyperLogLog++ estimates (about 1% relative
+    replaces the exact counts with HyperLogLog++ estimates (about 2% relative
     error), which need no shuffle of the values at all.
     """
     parts = []

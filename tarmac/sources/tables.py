@@ -115,15 +115,30 @@ def read_schedule(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SCHEDULE_SCHEMA)
 
 
+# Rank slack of the approximate cutoff, as a share of all rows.
+_CUTOFF_SLACK = 0.002
+
+
 def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """The first n rows in export order (smallest RECORD_ID); 0 means all rows.
 
-    This is an ordered limit, so Spark plans it as a distributed top-n: each
-    partition keeps its own n smallest rows and only those are merged, instead
-    of sorting the whole table.
+    A plain ordered limit would make every partition keep its n smallest rows
+    and merge them all in one task. Instead an approximate quantile of
+    RECORD_ID gives a cutoff whose rank is at least n; only rows up to that
+    cutoff (about n of them) are ordered, and the exact cut is made there.
     """
     if n is None or n <= 0:
         return flights
+    total = flights.count()
+    if n >= total:
+        return flights
+    share = min(1.0, n / total + 2 * _CUTOFF_SLACK)
+    found = flights.approxQuantile(RECORD_KEY, [share], _CUTOFF_SLACK / 2)
+    if found and share < 1.0:
+        cutoff = found[0]
+        narrowed = flights.where(F.col(RECORD_KEY) <= F.lit(cutoff))
+        if narrowed.count() >= n:
+            return narrowed.orderBy(*export_order(flights)).limit(int(n))
     return flights.orderBy(*export_order(flights)).limit(int(n))
 
 
