@@ -8,7 +8,8 @@ from tarmac.sources.tables import export_order, read_flights, scan_first_n
 def test_first_n_matches_an_ordered_limit(spark, data_root, folder, n):
     flights = read_flights(spark, f"{data_root}/{folder}/flights.parquet")
     got = sorted((tuple(r) for r in scan_first_n(flights, n).collect()), key=repr)
-    brute = flights if n <= 0 else flights.orderBy(*export_order(flights)).limit(n)
+    whole = n <= 0 or n >= flights.count()
+    brute = flights if whole else flights.orderBy(*export_order(flights)).limit(n)
     expected = sorted((tuple(r) for r in brute.collect()), key=repr)
     assert got == expected
 
