@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.enrich import enrich_flights
+from tarmac.operators.enrich import check_reference_tables, enrich_flights
 from tarmac.operators.features import modeling_table
 from tarmac.sources.tables import load_tables, read_schedule, table_path
 from tarmac.session import shared_path
@@ -20,9 +20,27 @@ def enriched_flights(spark: SparkSession, data_dir: str, row_limit: int = 0) ->
     return enrich_flights(t.flights, t.airlines, t.airports)
 
 
-def modeling_rows(spark: SparkSession, data_dir: str, row_limit: int = 0) -> DataFrame:
+def modeling_rows(spark: SparkSession, data_dir: str, row_limit: int = 0, with_reference: bool = True) -> DataFrame:
+    """The modeling table of a data folder.
+
+    Enrichment keeps exactly one row per flight once the reference keys are
+    checked unique, so jobs that never read the carrier or airport details ask
+    for ``with_reference=False``: the keys are still checked, but the three
+    joins are left out of their plans. The rows are the same.
+    """
+    t = load_tables(spark, data_dir, row_limit)
+    if with_reference:
+        return modeling_table(enrich_flights(t.flights, t.airlines, t.airports), flights=t.flights)
+    check_reference_tables(t.airlines, t.airports)
+    return modeling_table(t.flights, flights=t.flights)
+
+
+def checked_flights(spark: SparkSession, data_dir: str, row_limit: int = 0) -> DataFrame:
+    """The flights, after checking the reference keys: the rows of the enriched flights
+    for jobs that read no reference column."""
     t = load_tables(spark, data_dir, row_limit)
-    return modeling_table(enrich_flights(t.flights, t.airlines, t.airports), flights=t.flights)
+    check_reference_tables(t.airlines, t.airports)
+    return t.flights
 
 
 def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import distributions, enrich, features, quality, summaries
-from tarmac.plans.inputs import enriched_flights, modeling_rows, output_dir, study_tables
+from tarmac.plans.inputs import checked_flights, enriched_flights, modeling_rows, output_dir, study_tables
 from tarmac.schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, MIN_GROUP_FLIGHTS, DEFAULT_ROW_LIMIT
 from tarmac.sources.reports import read_report_csv, write_report_csv
 from tarmac.sources.tables import (
@@ -161,25 +161,25 @@ def modeling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.leakage_safe_features(modeling_rows(spark, data_dir))
+    return features.leakage_safe_features(modeling_rows(spark, data_dir, with_reference=False))
 
 
 def origin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.origin_volume_percentile(modeling_rows(spark, data_dir))
+    return summaries.origin_volume_percentile(modeling_rows(spark, data_dir, with_reference=False))
 
 
 def airline_delays(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
-    return summaries.airline_delay_summary(modeling_rows(spark, data_dir), min_flights)
+    return summaries.airline_delay_summary(modeling_rows(spark, data_dir, with_reference=False), min_flights)
 
 
 def airport_criticality(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     """Airport criticality ranking, also written as the airport criticality report."""
-    return written_report(spark, data_dir, "airport_criticality", summaries.airport_criticality(modeling_rows(spark, data_dir), min_flights))
+    return written_report(spark, data_dir, "airport_criticality", summaries.airport_criticality(modeling_rows(spark, data_dir, with_reference=False), min_flights))
 
 
 def route_delays(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     """Route ranking, also written as the route report."""
-    return written_report(spark, data_dir, "route_summary", summaries.route_summary(modeling_rows(spark, data_dir), min_flights))
+    return written_report(spark, data_dir, "route_summary", summaries.route_summary(modeling_rows(spark, data_dir, with_reference=False), min_flights))
 
 
 def top_airlines(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
@@ -195,37 +195,37 @@ def top_routes(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_
 
 
 def delay_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir), "MONTH")
+    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "MONTH")
 
 
 def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir), "DAY_OF_WEEK")
+    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "DAY_OF_WEEK")
 
 
 def delay_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir), "DEPARTURE_PERIOD")
+    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "DEPARTURE_PERIOD")
 
 
 def cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations per reason, also written as the cancellation report."""
-    return written_report(spark, data_dir, "cancellation_summary", summaries.cancellation_summary(enriched_flights(spark, data_dir)))
+    return written_report(spark, data_dir, "cancellation_summary", summaries.cancellation_summary(checked_flights(spark, data_dir)))
 
 
 def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes per delay cause, also written as the delay-cause report."""
-    return written_report(spark, data_dir, "delay_cause_summary", summaries.delay_cause_summary(enriched_flights(spark, data_dir)))
+    return written_report(spark, data_dir, "delay_cause_summary", summaries.delay_cause_summary(checked_flights(spark, data_dir)))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.delay_histogram(modeling_rows(spark, data_dir))
+    return distributions.delay_histogram(modeling_rows(spark, data_dir, with_reference=False))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.delay_density(modeling_rows(spark, data_dir))
+    return distributions.delay_density(modeling_rows(spark, data_dir, with_reference=False))
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.label_prevalence(modeling_rows(spark, data_dir))
+    return summaries.label_prevalence(modeling_rows(spark, data_dir, with_reference=False))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def training_run(spark: SparkSession, data_dir: str, config: TrainingConfig | No
     config = config or TrainingConfig()
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), row_limit, tuple(sorted(vars(config).items())))
     if key not in _RUNS:
-        _RUNS[key] = TrainingRun(classify.prepare_training(modeling_rows(spark, data_dir, row_limit), config))
+        _RUNS[key] = TrainingRun(classify.prepare_training(modeling_rows(spark, data_dir, row_limit, with_reference=False), config))
     return _RUNS[key]
 
 
@@ -176,7 +176,7 @@ def scheduled_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed score for metric checks: scheduled departure minutes / 1440, cut at 0.5."""
-    m = modeling_rows(spark, data_dir)
+    m = modeling_rows(spark, data_dir, with_reference=False)
     s = F.col("SCHEDULED_DEPARTURE_MINUTES") / 1440.0
     return m.select(F.col(LABEL).alias("label"), s.alias("score"), (s >= 0.5).cast("int").alias("prediction"))
 

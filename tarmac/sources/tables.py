@@ -104,11 +104,12 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_airlines(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, AIRLINES_SCHEMA)
+    # Reference tables are broadcast, so they are never spread.
+    return read_table(spark, path, AIRLINES_SCHEMA, min_partitions=1)
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, AIRPORTS_SCHEMA)
+    return read_table(spark, path, AIRPORTS_SCHEMA, min_partitions=1)
 
 
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
