@@ -7,6 +7,7 @@ only, and the encoded training rows are persisted while the models iterate.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -101,12 +102,29 @@ class TrainingData:
             self._encoded_train = None
 
 
+# Training rows per partition; at least MIN_TRAINING_PARTITIONS partitions.
+ROWS_PER_PARTITION = 200_000
+MIN_TRAINING_PARTITIONS = 8
+
+
+def _data_layout(df: DataFrame) -> DataFrame:
+    """Partition rows by a hash of their content, in content order within partitions.
+
+    The forest's bootstrap samples partition by partition, so this makes the
+    fitted models a function of the rows alone, not of how they were read.
+    """
+    n = df.count()
+    parts = max(MIN_TRAINING_PARTITIONS, math.ceil(n / ROWS_PER_PARTITION))
+    key = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.withColumn("__layout", key).repartition(parts, "__layout").sortWithinPartitions("__layout", *df.columns).drop("__layout")
+
+
 def prepare_training(modeling: DataFrame, config: TrainingConfig | None = None) -> TrainingData:
     """Split the modeling rows, materialise the split and fit preprocessing on training rows."""
     config = config or TrainingConfig()
     checkpoint_root(modeling.sparkSession)
     cols = ([RECORD_KEY] if RECORD_KEY in modeling.columns else []) + MODEL_FEATURES + [LABEL]
-    split = stratified_split(modeling.select(*cols), LABEL, config.seed, config.test_share).checkpoint(eager=True)
+    split = _data_layout(stratified_split(modeling.select(*cols), LABEL, config.seed, config.test_share)).checkpoint(eager=True)
     train = split.where(~F.col("is_test"))
     counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     encoding = fit_encoding(train, min_count=config.min_category_count)
