@@ -147,6 +147,44 @@ def delay_cause_summary(flights: DataFrame) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w).cast("int")).orderBy("rank")
 
 
+def carrier_delay_causes(flights: DataFrame) -> DataFrame:
+    """Per carrier and delay cause: mean minutes over the cause's known values and the
+    cause's share of the carrier's attributed minutes.
+
+    Cause minutes are filled only for flights that arrived 15 or more minutes
+    late, so the means describe late flights. One grouped aggregate over the
+    flights (combined map-side per carrier), then unpivoted to one row per
+    (carrier, cause).
+    """
+    causes = [c for c in CAUSE_COLUMNS if c in flights.columns]
+    if not causes:
+        return flights.sparkSession.createDataFrame([], "AIRLINE string, cause string, flights bigint, avg_minutes double, minutes_share double")
+    known = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in causes}
+    per = flights.where(F.col("AIRLINE").isNotNull()).groupBy("AIRLINE").agg(
+        *[F.count(known[c]).alias(f"n_{c}") for c in causes],
+        *[F.avg(known[c]).alias(f"m_{c}") for c in causes],
+        *[F.sum(known[c]).alias(f"s_{c}") for c in causes],
+    )
+    total = sum((F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) for c in causes), F.lit(0.0))
+    rows = per.select(
+        "AIRLINE",
+        total.alias("__total"),
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(c).alias("cause"), F.col(f"n_{c}").alias("flights"), F.col(f"m_{c}").alias("avg_minutes"), F.col(f"s_{c}").alias("__sum"))
+                for c in causes
+            ])
+        ).alias("r"),
+    )
+    return rows.select(
+        "AIRLINE",
+        "r.cause",
+        "r.flights",
+        "r.avg_minutes",
+        F.when(F.col("__total") > 0, F.coalesce(F.col("r.__sum"), F.lit(0.0)) / F.col("__total")).alias("minutes_share"),
+    ).orderBy("AIRLINE", "cause")
+
+
 def label_prevalence(modeling: DataFrame) -> DataFrame:
     """Rows of the modeling table and their delayed share."""
     return modeling.agg(

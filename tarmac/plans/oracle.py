@@ -347,6 +347,12 @@ GROUP BY role, code""",
     "cancellation_summary": BASE_CTES + "SELECT CANCELLATION_REASON AS reason, count(*) AS flights, CAST(row_number() OVER (ORDER BY count(*) DESC, CANCELLATION_REASON NULLS LAST) AS INTEGER) AS rank FROM enriched WHERE CANCELLED = 1 GROUP BY CANCELLATION_REASON",
     "delay_cause_summary": BASE_CTES + "SELECT *, CAST(row_number() OVER (ORDER BY avg_minutes DESC NULLS LAST, cause) AS INTEGER) AS rank FROM ("
     + " UNION ALL ".join(f"SELECT '{c}' AS cause, avg({c}) AS avg_minutes FROM enriched" for c in CAUSE_COLUMNS) + ")",
+    "carrier_delay_causes": BASE_CTES + "SELECT AIRLINE, cause, flights, avg_minutes, CASE WHEN total > 0 THEN coalesce(s, 0) / total END AS minutes_share FROM ("
+    + " UNION ALL ".join(
+        f"SELECT AIRLINE, '{c}' AS cause, count({c}) AS flights, avg({c}) AS avg_minutes, sum({c}) AS s, "
+        + "(" + " + ".join(f"coalesce(sum({d}), 0)" for d in CAUSE_COLUMNS) + ") AS total FROM fl WHERE AIRLINE IS NOT NULL GROUP BY AIRLINE"
+        for c in CAUSE_COLUMNS
+    ) + ")",
     "delay_histogram": _HIST,
     "delay_density": _DENSITY,
     "classification_metrics": _METRICS,

@@ -216,6 +216,11 @@ def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_report(spark, data_dir, "delay_cause_summary", summaries.delay_cause_summary(checked_flights(spark, data_dir)))
 
 
+def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and share of attributed minutes per carrier and delay cause."""
+    return summaries.carrier_delay_causes(checked_flights(spark, data_dir))
+
+
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.delay_histogram(modeling_rows(spark, data_dir, with_reference=False))
 

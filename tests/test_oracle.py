@@ -47,6 +47,7 @@ JOBS = {
     "delay_rate_by_period": reports.delay_rate_by_period,
     "cancellation_summary": reports.cancellations,
     "delay_cause_summary": reports.delay_causes,
+    "carrier_delay_causes": reports.carrier_delay_causes,
     "delay_histogram": reports.delay_histogram,
     "delay_density": reports.delay_density,
     "classification_metrics": training.stand_in_metrics,
