@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.features import LeakageError
 from tarmac.schemas import CATEGORICAL_FEATURES, LEAKAGE_COLUMNS, NUMERIC_FEATURES
 
 MIN_CATEGORY_COUNT = 20
@@ -155,10 +156,6 @@ class FeatureEncoding:
         return self.model(df.sparkSession).transform(df)
 
 
-class LeakageError(ValueError):
-    """A post-departure column was named as a model feature."""
-
-
 def fit_encoding(
     train: DataFrame,
     numeric: list[str] | None = None,

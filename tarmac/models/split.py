@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.ordering import running_totals
 from tarmac.schemas import LABEL, RANDOM_SEED, TEST_SHARE
+from tarmac.session import checkpoint_root
 
 _HASH = "__split_hash"
 _CHECK = "__split_check"
@@ -129,7 +130,8 @@ def _split_group(df: DataFrame, label: str, cut: _Cut) -> DataFrame:
     in_group = (F.col(label) == F.lit(cut.label)) & (F.col(_HASH) == F.lit(cut.hash_value))
     group = df.where(in_group).withColumn("__pid", F.spark_partition_id())
     rest = df.where(~in_group)
-    group = group.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else group.cache()
+    checkpoint_root(df.sparkSession)
+    group = group.checkpoint(eager=True)
     sizes = group.groupBy(_CHECK, "__pid").agg(F.count(F.lit(1)).alias("__n"))
     sizes = sizes.withColumn(
         "__offset",

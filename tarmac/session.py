@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,11 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder, which is then registered as its checkpoint folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        jsc = spark.sparkContext._jsc
-        existing = jsc.sc().getCheckpointDir()
-        if existing.isDefined():
-            root = existing.get()
+    existing = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and existing.isDefined():
+        root = existing.get()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -63,7 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="tarmac-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not existing.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -72,32 +69,9 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tarmac", *parts])
 
 
-def fresh_shared_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path below the shared checkpoint folder."""
-    return shared_path(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}
