@@ -34,13 +34,16 @@ def write_report_csv(df: DataFrame, path: str) -> str:
 _EMPTY_MARK = "\u0001"
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a report written by :func:`write_report_csv` under a declared schema.
 
-    Nulls come back as nulls and empty strings as empty strings.
+    The schema is a ``StructType`` or a DDL string. Nulls come back as nulls
+    and empty strings as empty strings.
     """
     from pyspark.sql import functions as F
 
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     df = (
         spark.read.schema(schema)
         .option("header", True)
