@@ -10,8 +10,9 @@ from tarmac.sources.tables import load_tables, read_schedule, table_path
 from tarmac.session import shared_path
 
 
-def study_tables(spark: SparkSession, data_dir: str, row_limit: int = 0) -> dict[str, DataFrame]:
-    t = load_tables(spark, data_dir, row_limit)
+def study_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, spread: bool = True) -> dict[str, DataFrame]:
+    """The three tables by name; ``spread=False`` for column-wise profiling jobs."""
+    t = load_tables(spark, data_dir, row_limit, spread)
     return {"airlines": t.airlines, "airports": t.airports, "flights": t.flights}
 
 

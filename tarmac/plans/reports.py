@@ -19,8 +19,8 @@ from tarmac.sources.tables import (
 )
 
 
-def flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_flights(spark, table_path(data_dir, "flights"))
+def flights_table(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return read_flights(spark, table_path(data_dir, "flights"), spread)
 
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [quality.column_profile(df, name) for name, df in study_tables(spark, data_dir).items()]
+    parts = [quality.column_profile(df, name) for name, df in study_tables(spark, data_dir, spread=False).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -66,7 +66,7 @@ def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_profile(flights_table(spark, data_dir), approximate=True)
+    return quality.column_profile(flights_table(spark, data_dir, spread=False), approximate=True)
 
 
 def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +82,26 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.top_missing_columns(quality.column_profile(flights_table(spark, data_dir), "flights"))
+    return quality.top_missing_columns(quality.column_profile(flights_table(spark, data_dir, spread=False), "flights"))
 
 
 def validate_tables(spark: SparkSession, data_dir: str, write_reports: bool = True) -> DataFrame:
-    """Summary row per table; also writes each table's column profile and the delay description."""
+    """Summary row per table; also writes each table's column profile and the delay description.
+
+    The report writes are independent Spark jobs and are submitted together, so
+    their many small stages share the cores.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     tables = study_tables(spark, data_dir)
     if write_reports:
-        for name, df in tables.items():
-            write_report_csv(quality.column_profile(df, name), output_dir(spark, data_dir, "reports", f"{name}_profile"))
-        write_report_csv(quality.delay_describe(tables["flights"]), output_dir(spark, data_dir, "reports", "arrival_delay_describe"))
+        jobs = [
+            (quality.column_profile(df, name), output_dir(spark, data_dir, "reports", f"{name}_profile"))
+            for name, df in study_tables(spark, data_dir, spread=False).items()
+        ]
+        jobs.append((quality.delay_describe(tables["flights"]), output_dir(spark, data_dir, "reports", "arrival_delay_describe")))
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            list(pool.map(lambda job: write_report_csv(*job), jobs))
     return quality.validate_tables(tables)
 
 

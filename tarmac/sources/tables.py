@@ -99,8 +99,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, FLIGHTS_SCHEMA)
+def read_flights(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The flight export; ``spread=False`` keeps the scan as stored (for column-wise jobs)."""
+    return read_table(spark, path, FLIGHTS_SCHEMA, min_partitions=None if spread else 1)
 
 
 def read_airlines(spark: SparkSession, path: str) -> DataFrame:
@@ -155,9 +156,9 @@ class FlightTables:
     airports: DataFrame
 
 
-def load_tables(spark: SparkSession, data_dir: str, row_limit: int = 0) -> FlightTables:
+def load_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, spread: bool = True) -> FlightTables:
     """The three study tables from a data folder; ``row_limit`` keeps the first rows."""
-    flights = read_flights(spark, table_path(data_dir, "flights"))
+    flights = read_flights(spark, table_path(data_dir, "flights"), spread)
     if row_limit:
         flights = scan_first_n(flights, row_limit)
     return FlightTables(
