@@ -52,11 +52,18 @@ class TrainingData:
     """A materialised split with the fitted preprocessing and class weights."""
 
     split: DataFrame
-    encoding: FeatureEncoding
     class_counts: dict[int, int]
     config: TrainingConfig
+    _encoding: FeatureEncoding | None = field(default=None, repr=False)
     _encoded_train: DataFrame | None = field(default=None, repr=False)
 
+    @property
+    def encoding(self) -> FeatureEncoding:
+        """Preprocessing fitted on the training rows, on first use."""
+        if self._encoding is None:
+            self._encoding = fit_encoding(self.train, min_count=self.config.min_category_count)
+        return self._encoding
+
     @property
     def train(self) -> DataFrame:
         return self.split.where(~F.col("is_test")).drop("is_test")
@@ -127,8 +134,7 @@ def prepare_training(modeling: DataFrame, config: TrainingConfig | None = None)
     split = _data_layout(stratified_split(modeling.select(*cols), LABEL, config.seed, config.test_share)).checkpoint(eager=True)
     train = split.where(~F.col("is_test"))
     counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    encoding = fit_encoding(train, min_count=config.min_category_count)
-    return TrainingData(split=split, encoding=encoding, class_counts=counts, config=config)
+    return TrainingData(split=split, class_counts=counts, config=config)
 
 
 def fit_majority(data: TrainingData) -> PipelineModel:
