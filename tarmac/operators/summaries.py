@@ -95,6 +95,32 @@ def route_summary(modeling: DataFrame, min_flights: int = MIN_GROUP_FLIGHTS) ->
     ).orderBy("rank")
 
 
+def route_delay_trend(modeling: DataFrame, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
+    """Delayed share per route and month for routes with enough flights over the year,
+    with the gap to the route's own yearly share.
+
+    Both the per-route and the per-(route, month) figures are partial
+    aggregates; the two small results are joined on the route.
+    """
+    routed = modeling.where(F.col("ROUTE").isNotNull() & F.col("MONTH").isNotNull())
+    n = F.count(F.lit(1))
+    delayed = F.sum(F.col(LABEL).cast("bigint"))
+    yearly = (
+        routed.groupBy("ROUTE")
+        .agg(n.alias("route_flights"), (delayed / n).alias("route_delayed_rate"))
+        .where(F.col("route_flights") >= min_flights)
+    )
+    monthly = routed.groupBy("ROUTE", "MONTH").agg(n.alias("flights"), (delayed / n).alias("delayed_rate"))
+    return (
+        monthly.join(yearly, "ROUTE")
+        .select(
+            "ROUTE", "MONTH", "flights", "delayed_rate", "route_delayed_rate",
+            (F.col("delayed_rate") - F.col("route_delayed_rate")).alias("rate_gap"),
+        )
+        .orderBy("ROUTE", "MONTH")
+    )
+
+
 def top_ranked(summary: DataFrame, k: int) -> DataFrame:
     """The rows of a ranked summary with rank <= k."""
     return summary.where(F.col("rank") <= k).orderBy("rank")

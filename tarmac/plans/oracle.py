@@ -353,6 +353,10 @@ GROUP BY role, code""",
         + "(" + " + ".join(f"coalesce(sum({d}), 0)" for d in CAUSE_COLUMNS) + ") AS total FROM fl WHERE AIRLINE IS NOT NULL GROUP BY AIRLINE"
         for c in CAUSE_COLUMNS
     ) + ")",
+    "route_delay_trend": BASE_CTES + """, y AS (SELECT ROUTE, count(*) AS route_flights, avg(IS_DELAYED) AS route_delayed_rate FROM modeling
+  WHERE ROUTE IS NOT NULL AND MONTH IS NOT NULL GROUP BY ROUTE HAVING count(*) >= 1000),
+m AS (SELECT ROUTE, MONTH, count(*) AS flights, avg(IS_DELAYED) AS delayed_rate FROM modeling WHERE ROUTE IS NOT NULL AND MONTH IS NOT NULL GROUP BY ROUTE, MONTH)
+SELECT m.ROUTE, MONTH, flights, delayed_rate, route_delayed_rate, delayed_rate - route_delayed_rate AS rate_gap FROM m JOIN y ON m.ROUTE = y.ROUTE""",
     "delay_histogram": _HIST,
     "delay_density": _DENSITY,
     "classification_metrics": _METRICS,

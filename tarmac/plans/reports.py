@@ -192,6 +192,11 @@ def route_delays(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROU
     return written_report(spark, data_dir, "route_summary", summaries.route_summary(modeling_rows(spark, data_dir, with_reference=False), min_flights))
 
 
+def route_delay_trend(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
+    """Monthly delayed share of each route with enough flights, against its yearly share."""
+    return summaries.route_delay_trend(modeling_rows(spark, data_dir, with_reference=False), min_flights)
+
+
 def top_airlines(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     return summaries.top_ranked(airline_delays(spark, data_dir, min_flights), 15)
 

@@ -39,6 +39,7 @@ JOBS = {
     "airline_delay_summary": reports.airline_delays,
     "airport_criticality": reports.airport_criticality,
     "route_summary": reports.route_delays,
+    "route_delay_trend": reports.route_delay_trend,
     "top_airlines": reports.top_airlines,
     "top_critical_airports": reports.top_critical_airports,
     "top_routes": reports.top_routes,
@@ -81,6 +82,16 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     assert mismatch(got, expected) is None, mismatch(got, expected)
 
 
+def test_route_delay_trend_with_a_low_floor(spark, small_dir):
+    from tarmac.operators.summaries import route_delay_trend
+    from tarmac.plans.inputs import modeling_rows
+
+    sql = ORACLE_QUERIES["route_delay_trend"].replace(">= 1000", ">= 5")
+    expected = duck(small_dir).sql(sql).fetchall()
+    got = route_delay_trend(modeling_rows(spark, small_dir, with_reference=False), 5).collect()
+    assert len(got) > 0 and mismatch(got, expected) is None
+
+
 def test_table_preview_takes_smallest_record_ids(spark, small_dir):
     expected = duck(small_dir).sql(ORACLE_QUERIES["table_preview"]).fetchall()
     got = reports.preview(spark, small_dir).collect()
