@@ -24,9 +24,22 @@ def flights_table(spark: SparkSession, data_dir: str, spread: bool = True) -> Da
 
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw export under the declared schema and write the curated flights table."""
+    """Read the raw export under the declared schema and write the curated flights table.
+
+    The curated table is partitioned by YEAR and MONTH, so jobs over some
+    months read only those folders. Each task writes its own files per month
+    (no shuffle by month, so a busy month is not funnelled into one task),
+    sorted so that a task keeps one month file open at a time. The declared
+    schema restores column order and types on reading.
+    """
     target = output_dir(spark, data_dir, "curated", "flights")
-    flights_table(spark, data_dir).write.mode("overwrite").parquet(target)
+    (
+        flights_table(spark, data_dir)
+        .sortWithinPartitions("YEAR", "MONTH", "RECORD_ID")
+        .write.mode("overwrite")
+        .partitionBy("YEAR", "MONTH")
+        .parquet(target)
+    )
     return read_table(spark, target, FLIGHTS_SCHEMA)
 
 
