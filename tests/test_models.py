@@ -114,3 +114,22 @@ def test_metric_edge_cases(spark):
     assert [tuple(r) for r in confusion_matrix(df).collect()] == [
         ("no prazo", "no prazo", 1), ("no prazo", "atrasado", 0), ("atrasado", "no prazo", 2), ("atrasado", "atrasado", 0)
     ]
+
+
+def test_training_layout_spreads_copies_and_ignores_input_layout(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.models.classify import _data_layout
+
+    # One row repeated many times next to a few distinct rows.
+    rows = [(1, 0.5)] * 3000 + [(i, float(i)) for i in range(2, 60)]
+    df = spark.createDataFrame(rows, "a long, b double")
+    a = _data_layout(df.repartition(3), hot_copies=100)
+    b = _data_layout(df.orderBy(F.rand(4)).repartition(11), hot_copies=100)
+
+    def layout(x):
+        return x.withColumn("p", F.spark_partition_id()).groupBy("p", "a", "b").count().collect()
+
+    assert sorted(map(tuple, layout(a))) == sorted(map(tuple, layout(b)))
+    hot_parts = a.where("a = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_parts > 1 and a.count() == len(rows)
