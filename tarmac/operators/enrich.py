@@ -63,11 +63,6 @@ def check_reference_tables(airlines: DataFrame, airports: DataFrame) -> dict[str
     return {t: int(stats[t]["rows"]) if t in stats else 0 for t in ("airlines", "airports")}
 
 
-def assert_unique_keys(airlines: DataFrame, airports: DataFrame) -> None:
-    """Raise when a reference key repeats, even one no flight uses."""
-    check_reference_tables(airlines, airports)
-
-
 def _airport_side(airports: DataFrame, role: str) -> DataFrame:
     return airports.select(
         F.col("IATA_CODE").alias(f"__{role}_code"),

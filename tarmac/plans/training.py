@@ -19,7 +19,6 @@ from tarmac.operators.features import completed_flights, fit_busy_routes, schedu
 from tarmac.plans.inputs import modeling_rows, output_dir, schedule_rows
 from tarmac.plans.reports import flights_table, written_report
 from tarmac.schemas import LABEL, RECORD_KEY
-from tarmac.sources.reports import write_report_csv
 
 
 @dataclass
@@ -195,7 +194,3 @@ def stand_in_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_in_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(stand_in_scores(spark, data_dir))
-
-
-def write_metrics_report(spark: SparkSession, data_dir: str, metrics: DataFrame) -> None:
-    write_report_csv(metrics, output_dir(spark, data_dir, "reports", "supervised_metrics"))
