@@ -82,6 +82,14 @@ def decode(ids: Column, rank_file: str) -> Column:
     return token_bytes(ids)
 
 
+def encoded_documents(documents: DataFrame, rank_file: str) -> DataFrame:
+    """The documents with token_ids, and ``intact``: whether the ids decode to the very same text."""
+    names = [name for name in documents.columns if name not in ("token_ids", "intact")]
+    encoded = documents.select(*[F.col(f"`{n}`") for n in names], encode(F.col("text"), rank_file).alias("token_ids"))
+    same = decode(F.col("token_ids"), rank_file) == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.withColumn("intact", same)
+
+
 def encoding_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count, and digests of its ids and of the text decoded from them."""
     encoded = documents.select("doc_id", encode(F.col("text"), rank_file).alias("token_ids"))

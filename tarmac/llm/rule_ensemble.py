@@ -80,21 +80,33 @@ def fit_score(labelled: DataFrame, features: list[str] = FEATURES) -> Column:
 
 
 def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted class of every document, learned from four fifths of the labels."""
+    """Score and predicted class of every document, learned from four fifths of the labels.
+
+    Returns doc_id, row_key (a hash of id and text), held_out, score and predicted.
+    """
     checkpoint_root(documents.sparkSession)
-    statistics = text_statistics(documents).checkpoint()
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    statistics = text_statistics(keyed, ("doc_id", "row_key")).checkpoint()
     marks = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"), FOLDS))
     marks = marks.select(F.col("doc_id").alias("of"), F.col("quality").cast("double").alias("good"))
     labelled = statistics.join(marks, F.col("doc_id") == F.col("of")).select(
         *FEATURES, "good", F.pmod(F.xxhash64("of"), F.lit(1 << 20)).alias("part")
     )
     scored = statistics.select(
-        "doc_id", held_out(F.col("doc_id"), FOLDS).alias("held_out"), fit_score(labelled.checkpoint()).alias("score")
+        "doc_id", "row_key", held_out(F.col("doc_id"), FOLDS).alias("held_out"), fit_score(labelled.checkpoint()).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not predicted to be junk, with all their columns."""
+    junk = scored_documents(documents, labels).where("predicted = 0").select(F.col("row_key").alias("junk_key"))
+    names = [F.col(f"`{name}`") for name in documents.columns]
+    packed = documents.select(F.struct(*names).alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return packed.join(junk, F.col("row_key") == F.col("junk_key"), "left_anti").select("document.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document."""
     read = lambda name: spark.read.parquet(table_path(data_dir, name))
-    return scored_documents(read("documents"), read("labels"))
+    return scored_documents(read("documents"), read("labels")).drop("row_key")

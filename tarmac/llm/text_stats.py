@@ -59,9 +59,12 @@ def _covered_words() -> Column:
     return F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(covered["words"])
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id, the counts and the shares of every text; a null text counts as empty, an undefined share as 0."""
-    split = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+def text_statistics(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns to keep, the counts and the shares of every text.
+
+    A null text counts as empty, and an undefined share as 0.
+    """
+    split = documents.select(*keep, F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "words", F.array_remove(F.split("text", GAPS), "")
     ).withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))))
     n_words = F.size("words")
@@ -73,7 +76,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.array().cast("array<bigint>"))
     counted = split.select(
-        "doc_id",
+        *keep,
         n_words.cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", GAPS, "")).cast("long").alias("word_chars"),
         _characters(r"#*$%&|<>").alias("n_symbols"),

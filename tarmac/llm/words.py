@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 _GAPS = np.zeros(256, dtype=bool)
 _GAPS[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
-_POWERS: dict[int, np.ndarray] = {}
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -39,16 +39,16 @@ _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``count``."""
-    known = _POWERS.get(base)
+    known = _KNOWN_POWERS.get(base)
     if known is None or len(known) < count:
         steps = np.full(max(count, SLICE_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         with np.errstate(over="ignore"):
             known = np.multiply.accumulate(steps)
         if len(known) <= 4 * SLICE_BYTES:
-            _POWERS[base] = known
+            _KNOWN_POWERS[base] = known
     return known[:count]
 
 
@@ -109,8 +109,8 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     """A hash of the bytes of each span."""
     with np.errstate(over="ignore"):
         total = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_CODES if lower else _CODES)[raw] * _powers(_BASE, len(raw)), out=total[1:])
-        unshift = _powers(pow(_BASE, -1, 1 << 64), len(raw) + 1)
+        np.cumsum((_LOWER_CODES if lower else _CODES)[raw] * powers(_BASE, len(raw)), out=total[1:])
+        unshift = powers(pow(_BASE, -1, 1 << 64), len(raw) + 1)
         return mix((total[ends] - total[starts]) * unshift[starts] + (ends - starts).astype(np.uint64))
 
 
