@@ -32,8 +32,10 @@ MIN_WORDS = 5
 NEAR_WORDS = 10
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-#: Roles of a key: a word is missing at a known place, the whole line, a word is missing anywhere.
-_REPLACED, _WHOLE, _SHORTENED = 0, 1, 2
+#: Place of the missing word in the key of a whole line.
+_NONE = -1
+#: Texts are shuffled to the lines that concern them only when there are more lines than this.
+BROADCAST_LINES = 2_000_000
 
 
 class Lines:
@@ -82,30 +84,33 @@ def _halves(lines: Lines) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _lists(values: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """One list per text of the values that it owns; owners ascend."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)), pa.array(values))
+
+
 def _listed_lines(batches):
+    """Per text: the numbers and hashes of its lines, and the halves of the longer ones."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             lines = Lines(part.column("text"))
-            long = np.flatnonzero(lines.count >= MIN_WORDS)
-            near = lines.count[long] >= NEAR_WORDS
-            halves = _halves(lines)[long][near]
-            owner = pa.array(lines.owner[long])
+            long, near = lines.count >= MIN_WORDS, lines.count >= NEAR_WORDS
+            words = lines.run(lines.first, lines.last).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id").take(owner),
-                    part.column("row_key").take(owner),
-                    pa.array(lines.number[long].astype(np.int32)),
-                    pa.array(lines.run(lines.first, lines.last)[long].view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(near * 4)]).astype(np.int32)), pa.array(halves.ravel())
-                    ),
+                    part.column("doc_id"),
+                    part.column("row_key"),
+                    _lists(lines.number[long].astype(np.int32), lines.owner[long], len(part)),
+                    _lists(words[long], lines.owner[long], len(part)),
+                    _lists(words[near], lines.owner[near], len(part)),
+                    _lists(_halves(lines)[near].ravel(), np.repeat(lines.owner[near], 4), len(part)),
                 ],
-                names=["doc_id", "row_key", "line", "words", "halves"],
+                names=["doc_id", "row_key", "numbers", "lines", "near_lines", "halves"],
             )
 
 
 def _deletions(batches):
-    """The keys of the wanted lines: role, key, check and the line they come from."""
+    """The keys of the wanted lines: what is left without a word, a check, the word's place and the whole line."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             texts = part.column("text")
@@ -118,50 +123,66 @@ def _deletions(batches):
             place = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
             lost = [x.without(first[each], first[each] + place, last[each]) for x in (lines, second)]
             whole = [x.run(first, last) for x in (lines, second)]
-            spot = mix(lost[0] + np.uint64(0x632BE59BD9B4E019) * (place + 1).astype(np.uint64))
-            role = np.repeat([_REPLACED, _SHORTENED, _WHOLE], [len(each), len(each), len(mine)]).astype(np.int8)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(role),
-                    pa.array(np.concatenate([spot, lost[0], whole[0]]).view(np.int64)),
-                    pa.array(np.concatenate([lost[1], lost[1], whole[1]]).view(np.int64)),
-                    pa.array(np.concatenate([whole[0][each], whole[0][each], whole[0]]).view(np.int64)),
+                    pa.array(np.concatenate([lost[0], whole[0]]).view(np.int64)),
+                    pa.array(np.concatenate([lost[1], whole[1]]).view(np.int64)),
+                    pa.array(np.concatenate([place, np.full(len(mine), _NONE)]).astype(np.int32)),
+                    pa.array(np.concatenate([whole[0][each], whole[0]]).view(np.int64)),
                 ],
-                names=["role", "key", "check", "words"],
+                names=["key", "check", "missing", "words"],
             )
 
 
-def repeated_lines(keyed: DataFrame) -> DataFrame:
-    """The lines to remove from each text: (row_key, removed). ``keyed`` holds doc_id, row_key and text."""
-    id_type = keyed.schema["doc_id"].dataType.simpleString()
-    lines = keyed.mapInArrow(
-        _listed_lines, f"doc_id {id_type}, row_key long, line int, words long, halves array<bigint>"
-    ).checkpoint()
-    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key", "line")
-    distinct = lines.groupBy("words").agg(F.min(place).alias("place"), F.first("halves").alias("halves"))
-    distinct = distinct.checkpoint()
+def _meet(texts: DataFrame, lines: DataFrame, numbers: str, how: str) -> DataFrame:
+    """Join texts with the lists of lines that concern them, without moving the texts if the lists are small."""
+    lines = lines.checkpoint()
+    small = lines.agg(F.coalesce(F.sum(F.size(numbers) + 1), F.lit(0))).first()[0] <= BROADCAST_LINES
+    return texts.join(F.broadcast(lines) if small else lines, "row_key", how)
+
 
-    halves = distinct.select("words", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    hopeful = halves.join(shared, "half", "left_semi").select("words").distinct()
+def _near_lines(keyed: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The distinct lines within one edit of an earlier line: (words)."""
+    pairs = F.arrays_zip(F.flatten(F.transform("near_lines", lambda w: F.array_repeat(w, 4))).alias("words"), F.col("halves").alias("half"))
+    halves = lines.select(F.inline(pairs)).toDF("words", "half")
+    shared = halves.groupBy("half").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low != high")
+    hopeful = halves.join(shared.select("half"), "half", "left_semi").select("words").distinct()
     wanted = distinct.join(hopeful, "words", "left_semi").groupBy("place.row_key").agg(
         F.collect_list("place.line").alias("lines")
     )
-    keys = keyed.select("row_key", "text").join(wanted, "row_key").select("text", "lines").mapInArrow(
-        _deletions, "role byte, key long, check long, words long"
+    keys = _meet(keyed.select("row_key", "text"), wanted, "lines", "inner").select("text", "lines").mapInArrow(
+        _deletions, "key long, check long, missing int, words long"
     )
-    keys = keys.join(distinct.select("words", "place"), "words").distinct()
-    earliest = [F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first{role}") for role in range(3)]
-    met = keys.groupBy("key", "check").agg(*earliest, F.count("*").alias("n")).where("n > 1").drop("n")
-    partner = F.when(F.col("role") == _REPLACED, F.col("first0")).when(
-        F.col("role") == _WHOLE, F.col("first2")).otherwise(F.col("first1"))
-    near = keys.join(met, ["key", "check"]).where(partner < F.col("place")).select("words").distinct()
-
-    repeats = lines.join(distinct.select("words", "place"), "words").join(
-        near.select("words", F.lit(True).alias("near")), "words", "left"
+    met = keys.groupBy("key", "check").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low != high")
+    keys = keys.join(met.select("key", "check"), ["key", "check"], "left_semi")
+    keys = keys.join(distinct, "words").checkpoint()
+
+    whole = F.col("missing") == _NONE
+    by_words = keys.groupBy("key", "check").agg(
+        F.min(F.when(whole, F.col("place"))).alias("whole"), F.min(F.when(~whole, F.col("place"))).alias("shortened")
     )
+    by_place = keys.groupBy("key", "check", "missing").agg(F.min("place").alias("replaced"))
+    partner = F.when(whole, F.col("shortened")).otherwise(F.least("replaced", "whole"))
+    found = keys.join(by_words, ["key", "check"]).join(by_place, ["key", "check", "missing"])
+    return found.where(partner < F.col("place")).select("words").distinct()
+
+
+def repeated_lines(keyed: DataFrame) -> DataFrame:
+    """The lines to remove from each text: (row_key, removed). ``keyed`` holds doc_id, row_key and text."""
+    id_type = keyed.schema["doc_id"].dataType.simpleString()
+    lines = keyed.mapInArrow(
+        _listed_lines,
+        f"doc_id {id_type}, row_key long, numbers array<int>, lines array<bigint>, near_lines array<bigint>, halves array<bigint>",
+    ).checkpoint()
+    each = lines.select("doc_id", "row_key", F.inline(F.arrays_zip(F.col("numbers").alias("line"), F.col("lines").alias("words"))))
+    each = each.toDF("doc_id", "row_key", "line", "words")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key", "line")
+    distinct = each.groupBy("words").agg(F.min(place).alias("place")).checkpoint()
+    near = _near_lines(keyed, lines, distinct).select("words", F.lit(True).alias("near"))
+    first = distinct.join(near, "words", "left")
     later = (F.col("line") != F.col("place.line")) | (F.col("row_key") != F.col("place.row_key"))
-    return repeats.where(later | F.col("near")).groupBy("row_key").agg(F.collect_set("line").alias("removed"))
+    repeats = each.select("row_key", "line", "words").join(first, "words").where(later | F.col("near"))
+    return repeats.groupBy("row_key").agg(F.collect_set("line").alias("removed"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
@@ -189,7 +210,7 @@ def _shortened(documents: DataFrame) -> DataFrame:
     removed = repeated_lines(documents.select("doc_id", "text", row_key.alias("row_key")))
     names = documents.columns
     packed = documents.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("document"), row_key.alias("row_key"))
-    joined = packed.join(removed, "row_key", "left")
+    joined = _meet(packed, removed, "removed", "left")
     text = _without_lines(F.col("document.text"), F.col("removed"))
     columns = [text.alias("text") if name == "text" else F.col(f"document.`{name}`").alias(name) for name in names]
     return joined.select(F.struct(*columns).alias("document"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
