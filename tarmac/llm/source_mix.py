@@ -26,6 +26,9 @@ PHASE_WEIGHTS = ((4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0))
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
+#: Plans for more sources than this are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
+
 _ORDER_BITS = 62
 _BUCKET_BITS = 12
 
@@ -109,6 +112,13 @@ def plan_mix(sizes: DataFrame, schedules=turn_schedules) -> DataFrame:
     )
 
 
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give each row the plan of its source, leaving the rows where they are unless there are very many sources."""
+    plan = plan.withColumnRenamed("source", "of").checkpoint()
+    small = plan.count() <= BROADCAST_SOURCES
+    return rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("of")))
+
+
 def _last_round(size: Column) -> Column:
     """Words that the unfinished last round takes from a document."""
     return (
@@ -147,14 +157,14 @@ def training_order(documents: DataFrame, schedules=turn_schedules) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     names = documents.columns
-    plan = plan_mix(measured(documents).checkpoint(), schedules).withColumnRenamed("source", "of")
+    plan = plan_mix(measured(documents).checkpoint(), schedules)
     place = documents.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("document"), "source", _order().alias("place"))
     whole = F.when(F.col("place") < F.col("stop_place"), 1).when(
         (F.col("place") == F.col("stop_place"))
         & (2 * F.col("stop_words") >= F.regexp_count("document.text", F.lit(WORD_PATTERN))), 1
     ).otherwise(0)
     copies = (F.col("rounds") + whole).cast("int")
-    mixed = place.join(plan, F.col("source").eqNullSafe(F.col("of"))).where(F.col("target") > 0).withColumn("copies", copies)
+    mixed = _with_plan(place, plan).where(F.col("target") > 0).withColumn("copies", copies)
     rows = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     placed = rows.select("document", position(F.col("copy")).alias("position"))
     return placed.orderBy("position").select("document.*")
@@ -164,10 +174,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document, in the order in which training first meets them."""
     checkpoint_root(spark)
     sizes = measured(spark.read.parquet(table_path(data_dir, "documents"))).checkpoint()
-    plan = plan_mix(sizes).withColumnRenamed("source", "of")
+    plan = plan_mix(sizes)
     taken = F.col("rounds") * F.col("size") + _last_round(F.col("size"))
     return (
-        sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+        _with_plan(sizes, plan)
         .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
                 F.when(taken > 0, position(F.lit(0))).alias("position"))
         .orderBy("position")
