@@ -197,6 +197,7 @@ def fit_logistic(data: TrainingData) -> PipelineModel:
         labelCol="label",
         weightCol="weight",
         maxIter=data.config.logistic_max_iter,
+        tol=1e-10,
         regParam=1.0 / total_weight if total_weight else 0.0,
         elasticNetParam=0.0,
         standardization=False,

@@ -45,7 +45,8 @@ def completed_flights(flights: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for flag in ("CANCELLED", "DIVERTED"):
         if flag in flights.columns:
-            cond = cond & (F.coalesce(F.col(flag), F.lit(0)) == 0)
+            # Written so that the parquet scan can apply it.
+            cond = cond & ((F.col(flag) == 0) | F.col(flag).isNull())
     if "ARRIVAL_DELAY" in flights.columns:
         cond = cond & F.col("ARRIVAL_DELAY").isNotNull() & ~F.isnan(F.col("ARRIVAL_DELAY"))
     return flights.where(cond)

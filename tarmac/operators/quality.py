@@ -19,9 +19,9 @@ STRATEGY_TARGET = "target"
 STRATEGY_IMPUTE_OR_DROP = "impute_or_drop"
 TARGET_COLUMN = "ARRIVAL_DELAY"
 
-# Relative standard deviation of the approximate distinct counts: 5% is about
-# 2.5 standard errors, and each sketch stays a few kilobytes.
-APPROX_DISTINCT_RSD = 0.02
+# Approximate distinct counts use sketches of 2^14 registers, with a standard
+# error below 1%, so that no column of a wide table strays 5% from its count.
+SKETCH_LOG_SIZE = 14
 
 
 def _is_missing(df: DataFrame, name: str):
@@ -79,6 +79,12 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _approximate_distinct(known):
+    """Distinct known values, estimated from a sketch of their hashes."""
+    hashed = F.when(known.isNotNull(), F.xxhash64(known))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_LOG_SIZE))), F.lit(0))
+
+
 def column_profile(df: DataFrame, table_name: str | None = None, approximate: bool = False) -> DataFrame:
     """Per column: position, dtype, missing count and percent (3 decimals), distinct known values.
 
@@ -86,28 +92,32 @@ def column_profile(df: DataFrame, table_name: str | None = None, approximate: bo
     are stacked. A branch reads only its own column, the branches run side by
     side, and an exact distinct count over one column needs no row expansion
     (a single distinct aggregate deduplicates map-side). ``approximate``
-    replaces the exact counts with HyperLogLog++ estimates (about 2% relative
-    error), which need no shuffle of the values at all.
+    replaces the exact counts with HyperLogLog estimates, which need no shuffle
+    of the values, so that one aggregate over one scan covers all columns.
     """
-    parts = []
-    for i, c in enumerate(df.columns):
+
+    def measures(i: int, c: str) -> list:
         known = _known(df, c)
-        distinct = F.approx_count_distinct(known, APPROX_DISTINCT_RSD) if approximate else F.count_distinct(known)
+        distinct = _approximate_distinct(known) if approximate else F.count_distinct(known)
         rows = F.count(F.lit(1))
         missing = F.count_if(_is_missing(df, c))
-        parts.append(
-            df.select(F.col(f"`{c}`")).agg(
-                F.lit(c).alias("column"),
-                F.lit(i).cast("int").alias("position"),
-                F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
-                missing.cast("bigint").alias("missing"),
-                F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(missing * 100.0 / rows, 3)).alias("missing_pct"),
-                distinct.cast("bigint").alias("unique_values"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        return [
+            F.lit(c).alias("column"),
+            F.lit(i).cast("int").alias("position"),
+            F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
+            missing.cast("bigint").alias("missing"),
+            F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(missing * 100.0 / rows, 3)).alias("missing_pct"),
+            distinct.cast("bigint").alias("unique_values"),
+        ]
+
+    if approximate:
+        columns = F.array(*[F.struct(*measures(i, c)) for i, c in enumerate(df.columns)])
+        out = df.agg(columns.alias("columns")).select(F.inline("columns"))
+    else:
+        parts = [df.select(F.col(f"`{c}`")).agg(*measures(i, c)) for i, c in enumerate(df.columns)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "*")
     return out

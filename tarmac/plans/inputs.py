@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.enrich import check_reference_tables, enrich_flights
-from tarmac.operators.features import modeling_table
+from tarmac.operators.features import modeling_table, row_passes_modeling
 from tarmac.sources.tables import load_tables, read_schedule, table_path
 from tarmac.session import shared_path
 
@@ -36,6 +39,15 @@ def modeling_rows(spark: SparkSession, data_dir: str, row_limit: int = 0, with_r
     return modeling_table(t.flights, flights=t.flights)
 
 
+def labelled_rows(spark: SparkSession, data_dir: str, row_limit: int = 0) -> DataFrame:
+    """The rows of the modeling table without the busy-route flag.
+
+    The flag is never null, so it does not decide which rows stay. Summaries that do
+    not read it take one scan, without counting routes first.
+    """
+    return row_passes_modeling(checked_flights(spark, data_dir, row_limit))
+
+
 def checked_flights(spark: SparkSession, data_dir: str, row_limit: int = 0) -> DataFrame:
     """The flights, after checking the reference keys: the rows of the enriched flights
     for jobs that read no reference column."""
@@ -52,7 +64,13 @@ def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Where jobs started from a data folder write their tables and reports.
 
     Outputs go below the shared checkpoint folder, keyed by the data folder's
-    name so that runs over different inputs keep apart.
+    path so that runs over different inputs keep apart.
     """
-    tag = data_dir.rstrip("/").split("/")[-1] or "data"
+    path = data_dir.rstrip("/")
+    tag = f"{path.split('/')[-1] or 'data'}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
     return shared_path(spark, "outputs", tag, *parts)
+
+
+def new_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder of its own for one run, so that tables returned by earlier runs stay readable."""
+    return output_dir(spark, data_dir, *parts, uuid.uuid4().hex)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import distributions, enrich, features, quality, summaries
-from tarmac.plans.inputs import checked_flights, enriched_flights, modeling_rows, output_dir, study_tables
+from tarmac.plans.inputs import checked_flights, enriched_flights, labelled_rows, modeling_rows, new_output_dir, output_dir, study_tables
 from tarmac.schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, MIN_GROUP_FLIGHTS, DEFAULT_ROW_LIMIT
 from tarmac.sources.reports import read_report_csv, write_report_csv
 from tarmac.sources.tables import (
@@ -32,7 +32,7 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     sorted so that a task keeps one month file open at a time. The declared
     schema restores column order and types on reading.
     """
-    target = output_dir(spark, data_dir, "curated", "flights")
+    target = new_output_dir(spark, data_dir, "curated", "flights")
     (
         flights_table(spark, data_dir)
         .sortWithinPartitions("YEAR", "MONTH", "RECORD_ID")
@@ -57,7 +57,7 @@ def first_flights(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROW_LIMIT
 
 def airports_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airports table as a report CSV ordered by code and read it back."""
-    target = output_dir(spark, data_dir, "reports", "airports")
+    target = new_output_dir(spark, data_dir, "reports", "airports")
     write_report_csv(scan_airports(spark, data_dir).orderBy("IATA_CODE"), target)
     return read_report_csv(spark, target, AIRPORTS_SCHEMA)
 
@@ -188,26 +188,26 @@ def leakage_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def origin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.origin_volume_percentile(modeling_rows(spark, data_dir, with_reference=False))
+    return summaries.origin_volume_percentile(labelled_rows(spark, data_dir))
 
 
 def airline_delays(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
-    return summaries.airline_delay_summary(modeling_rows(spark, data_dir, with_reference=False), min_flights)
+    return summaries.airline_delay_summary(labelled_rows(spark, data_dir), min_flights)
 
 
 def airport_criticality(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     """Airport criticality ranking, also written as the airport criticality report."""
-    return written_report(spark, data_dir, "airport_criticality", summaries.airport_criticality(modeling_rows(spark, data_dir, with_reference=False), min_flights))
+    return written_report(spark, data_dir, "airport_criticality", summaries.airport_criticality(labelled_rows(spark, data_dir), min_flights))
 
 
 def route_delays(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     """Route ranking, also written as the route report."""
-    return written_report(spark, data_dir, "route_summary", summaries.route_summary(modeling_rows(spark, data_dir, with_reference=False), min_flights))
+    return written_report(spark, data_dir, "route_summary", summaries.route_summary(labelled_rows(spark, data_dir), min_flights))
 
 
 def route_delay_trend(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
     """Monthly delayed share of each route with enough flights, against its yearly share."""
-    return summaries.route_delay_trend(modeling_rows(spark, data_dir, with_reference=False), min_flights)
+    return summaries.route_delay_trend(labelled_rows(spark, data_dir), min_flights)
 
 
 def top_airlines(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_FLIGHTS) -> DataFrame:
@@ -223,15 +223,15 @@ def top_routes(spark: SparkSession, data_dir: str, min_flights: int = MIN_GROUP_
 
 
 def delay_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "MONTH")
+    return summaries.delay_rate_by(labelled_rows(spark, data_dir), "MONTH")
 
 
 def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "DAY_OF_WEEK")
+    return summaries.delay_rate_by(labelled_rows(spark, data_dir), "DAY_OF_WEEK")
 
 
 def delay_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.delay_rate_by(modeling_rows(spark, data_dir, with_reference=False), "DEPARTURE_PERIOD")
+    return summaries.delay_rate_by(labelled_rows(spark, data_dir), "DEPARTURE_PERIOD")
 
 
 def cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,15 +250,15 @@ def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.delay_histogram(modeling_rows(spark, data_dir, with_reference=False))
+    return distributions.delay_histogram(labelled_rows(spark, data_dir))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.delay_density(modeling_rows(spark, data_dir, with_reference=False))
+    return distributions.delay_density(labelled_rows(spark, data_dir))
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.label_prevalence(modeling_rows(spark, data_dir, with_reference=False))
+    return summaries.label_prevalence(labelled_rows(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from tarmac.models import classify, encoding
 from tarmac.models.classify import BASELINE, FOREST, LOGISTIC, TrainingConfig, TrainingData
 from tarmac.models.metrics import classification_metrics, confusion_matrix, roc_auc, roc_curve
 from tarmac.operators.features import completed_flights, fit_busy_routes, schedule_features
-from tarmac.plans.inputs import modeling_rows, output_dir, schedule_rows
+from tarmac.plans.inputs import labelled_rows, modeling_rows, new_output_dir, output_dir, schedule_rows
 from tarmac.plans.reports import flights_table, written_report
 from tarmac.schemas import LABEL, RECORD_KEY
+from tarmac.session import files_stamp
+from tarmac.sources.tables import table_path
 
 
 @dataclass
@@ -39,7 +41,7 @@ _RUNS: dict[tuple, TrainingRun] = {}
 def training_run(spark: SparkSession, data_dir: str, config: TrainingConfig | None = None, row_limit: int = 0) -> TrainingRun:
     """The training run for a data folder, prepared once per session and settings."""
     config = config or TrainingConfig()
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), row_limit, tuple(sorted(vars(config).items())))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), files_stamp(spark, table_path(data_dir, "flights")), row_limit, tuple(sorted(vars(config).items())))
     if key not in _RUNS:
         _RUNS[key] = TrainingRun(classify.prepare_training(modeling_rows(spark, data_dir, row_limit, with_reference=False), config))
     return _RUNS[key]
@@ -168,14 +170,14 @@ def scheduled_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     busy = fit_busy_routes(completed_flights(flights_table(spark, data_dir)))
     rows = schedule_features(schedule_rows(spark, data_dir), busy)
     scored = classify.score(run.model(name), rows, keep=["SCHEDULE_ID"])
-    target = output_dir(spark, data_dir, "tables", "scheduled_flight_scores")
+    target = new_output_dir(spark, data_dir, "tables", "scheduled_flight_scores")
     scored.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed score for metric checks: scheduled departure minutes / 1440, cut at 0.5."""
-    m = modeling_rows(spark, data_dir, with_reference=False)
+    m = labelled_rows(spark, data_dir)
     s = F.col("SCHEDULED_DEPARTURE_MINUTES") / 1440.0
     return m.select(F.col(LABEL).alias("label"), s.alias("score"), (s >= 0.5).cast("int").alias("prediction"))
 

@@ -69,6 +69,27 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tarmac", *parts])
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through the Hadoop file system of the session."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def files_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, total size and latest change of the files of a table, which change when its data does."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return 0, 0, 0
+    files, count, size, changed = fs.listFiles(hadoop_path, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        count, size = count + 1, size + status.getLen()
+        changed = max(changed, status.getModificationTime())
+    return count, size, changed
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -24,6 +24,9 @@ def write_report_csv(df: DataFrame, path: str) -> str:
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        # Codes may start or end with a space.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -8,6 +8,7 @@ def test_csv_round_trip_keeps_nulls_order_and_text(spark, scratch):
     rows = [
         ("ZZZ", 'Aéroport "Nord", Terminal 1', "São Luís", "MA", "BR", None, -44.2),
         ("AAA", "Ünïcødé Field " + "x" * 300, "Kraków", "MZ", "PL", 50.07, None),
+        (" S ", " leads", "trails ", "MA", "BR", 1.0, 2.0),
         ("MMM", "", "City", "ST", "US", 0.1 + 0.2, 1e-9),
     ]
     df = spark.createDataFrame(rows, AIRPORTS_SCHEMA).orderBy("IATA_CODE")
