@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import distributions, enrich, features, quality, summaries
+from tarmac.operators import distributions, enrich, features, quality, rotations, summaries
 from tarmac.plans.inputs import checked_flights, enriched_flights, labelled_rows, modeling_rows, new_output_dir, output_dir, study_tables
 from tarmac.schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, MIN_GROUP_FLIGHTS, DEFAULT_ROW_LIMIT
 from tarmac.sources.reports import read_report_csv, write_report_csv
@@ -270,3 +270,8 @@ def written_report(spark: SparkSession, data_dir: str, name: str, df: DataFrame)
     write_report_csv(df, output_dir(spark, data_dir, "reports", name))
     return df
 
+
+
+def tail_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay carried between the legs of one aircraft on one day, per airport."""
+    return rotations.tail_rotation_delay(spark.read.parquet(table_path(data_dir, "aircraft_legs")))

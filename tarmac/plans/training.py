@@ -196,3 +196,13 @@ def stand_in_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_in_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(stand_in_scores(spark, data_dir))
+
+
+def schedule_risk_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the upcoming flights predicted to arrive late, per origin airport and month."""
+    scores = scheduled_flight_scores(spark, data_dir).select("SCHEDULE_ID", "prediction")
+    flights = schedule_rows(spark, data_dir).select("SCHEDULE_ID", "ORIGIN_AIRPORT", "YEAR", "MONTH")
+    return flights.join(scores, "SCHEDULE_ID").groupBy("ORIGIN_AIRPORT", "YEAR", "MONTH").agg(
+        F.count(F.lit(1)).alias("scheduled_flights"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_late"),
+    ).withColumn("late_share", F.col("predicted_late") / F.col("scheduled_flights"))
