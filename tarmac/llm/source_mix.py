@@ -180,5 +180,5 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         _with_plan(sizes, plan)
         .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
                 F.when(taken > 0, position(F.lit(0))).alias("position"))
-        .orderBy("position")
+        .orderBy("position", "doc_id")
     )
