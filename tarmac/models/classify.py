@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,55 +112,29 @@ class TrainingData:
 # Training rows per partition; at least MIN_TRAINING_PARTITIONS partitions.
 ROWS_PER_PARTITION = 200_000
 MIN_TRAINING_PARTITIONS = 8
-# Copies of one row beyond which the copies are spread over partitions.
-HOT_COPIES = 50_000
+# Copies of one row that stay together.
+COPIES_TOGETHER = 1_000
 
 
-def _data_layout(df: DataFrame, hot_copies: int = HOT_COPIES) -> DataFrame:
+def _data_layout(df: DataFrame, copies_together: int = COPIES_TOGETHER) -> DataFrame:
     """Partition rows by a hash of their content, in content order within partitions.
 
     The forest's bootstrap samples partition by partition, so this makes the
     fitted models a function of the rows alone, not of how they were read.
-    Exact copies share a hash; when one row has more than ``hot_copies``
-    copies, each copy gets an index 0..c-1 (from per-task counts, so no task
-    ranks the whole group) and the copies are spread by that index. Copies are
-    indistinguishable, so the layout still depends on the data alone.
+    Equal rows travel as one row with a number of copies, in portions of
+    ``copies_together`` that are spread over the partitions and unfolded there.
     """
-    n = df.count()
-    parts = max(MIN_TRAINING_PARTITIONS, math.ceil(n / ROWS_PER_PARTITION))
-    cols = df.columns
-    keyed = df.withColumn("__layout", F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
-    hot = [
-        r["__layout"]
-        for r in keyed.groupBy("__layout").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_copies).collect()
-    ]
-    if hot:
-        is_hot = F.col("__layout").isin(hot)
-        cold = keyed.where(~is_hot).withColumn("__copy", F.lit(0).cast("bigint"))
-        checkpoint_root(df.sparkSession)
-        hot_rows = keyed.where(is_hot).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-        sizes = hot_rows.groupBy("__layout", "__pid").agg(F.count(F.lit(1)).alias("__n"))
-        offsets = sizes.select(
-            "__layout",
-            "__pid",
-            F.coalesce(
-                F.sum("__n").over(Window.partitionBy("__layout").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ).alias("__offset"),
-        )
-        within = Window.partitionBy("__layout", "__pid").orderBy(F.monotonically_increasing_id())
-        spread = (
-            hot_rows.join(F.broadcast(offsets), ["__layout", "__pid"])
-            .withColumn("__copy", (F.col("__offset") + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("__pid", "__offset")
-        )
-        keyed = cold.unionByName(spread)
-    else:
-        keyed = keyed.withColumn("__copy", F.lit(0).cast("bigint"))
+    parts = max(MIN_TRAINING_PARTITIONS, math.ceil(df.count() / ROWS_PER_PARTITION))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    last = F.floor((F.col("__copies") - 1) / copies_together)
+    portions = counted.select("*", F.xxhash64(*cols).alias("__layout"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("__portion"))
+    left = F.least(F.lit(copies_together), F.col("__copies") - F.col("__portion") * copies_together)
     return (
-        keyed.repartition(parts, "__layout", "__copy")
-        .sortWithinPartitions("__layout", "__copy", *cols)
-        .drop("__layout", "__copy")
+        portions.repartition(parts, "__layout", "__portion")
+        .sortWithinPartitions("__layout", "__portion", *cols)
+        .select(*cols, F.explode(F.array_repeat(F.lit(0), left.cast("int"))).alias("__copy"))
+        .drop("__copy")
     )
 
 
@@ -169,7 +143,8 @@ def prepare_training(modeling: DataFrame, config: TrainingConfig | None = None)
     config = config or TrainingConfig()
     checkpoint_root(modeling.sparkSession)
     cols = ([RECORD_KEY] if RECORD_KEY in modeling.columns else []) + MODEL_FEATURES + [LABEL]
-    split = _data_layout(stratified_split(modeling.select(*cols), LABEL, config.seed, config.test_share)).checkpoint(eager=True)
+    rows = modeling.select(*cols).checkpoint()
+    split = _data_layout(stratified_split(rows, LABEL, config.seed, config.test_share)).checkpoint()
     train = split.where(~F.col("is_test"))
     counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     return TrainingData(split=split, class_counts=counts, config=config)

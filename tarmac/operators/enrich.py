@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.ordering import checked_broadcast
-
-# Reference tables larger than this are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+from tarmac.operators.broadcasts import MAX_BROADCAST_BYTES, checked_broadcast, row_bytes
 
 AIRPORT_DETAILS = [
     ("AIRPORT", "AIRPORT_NAME"), ("CITY", "CITY"), ("STATE", "STATE"),
@@ -46,21 +43,21 @@ def many_to_one_check(airlines: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def check_reference_tables(airlines: DataFrame, airports: DataFrame) -> dict[str, int]:
-    """Raise when a reference key repeats, even one no flight uses; else return row counts.
+    """Raise when a reference key repeats, even one no flight uses; else return their bytes.
 
-    Both tables are checked in one job: key counts per table, then their total
+    Both tables are checked in one job: keys and bytes per table, then their total
     and largest copy count.
     """
-    keyed = airlines.select(F.lit("airlines").alias("t"), F.col("IATA_CODE").alias("k")).unionByName(
-        airports.select(F.lit("airports").alias("t"), F.col("IATA_CODE").alias("k"))
+    keyed = airlines.select(F.lit("airlines").alias("t"), F.col("IATA_CODE").alias("k"), row_bytes(airlines).alias("b")).unionByName(
+        airports.select(F.lit("airports").alias("t"), F.col("IATA_CODE").alias("k"), row_bytes(airports).alias("b"))
     )
-    per_key = keyed.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n"))
-    stats = {r["t"]: r for r in per_key.groupBy("t").agg(F.sum("n").alias("rows"), F.max("n").alias("most")).collect()}
+    per_key = keyed.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("b"))
+    stats = {r["t"]: r for r in per_key.groupBy("t").agg(F.sum("b").alias("bytes"), F.max("n").alias("most")).collect()}
     if any(r["most"] > 1 for r in stats.values()):
         dupes = many_to_one_check(airlines, airports).limit(20).collect()
         shown = ", ".join(f"{r.table_name}.{r.code} x{r.copies}" for r in dupes)
         raise DuplicateKeyError(f"reference keys repeat, a flight could match several rows: {shown}")
-    return {t: int(stats[t]["rows"]) if t in stats else 0 for t in ("airlines", "airports")}
+    return {t: int(stats[t]["bytes"]) if t in stats else 0 for t in ("airlines", "airports")}
 
 
 def _airport_side(airports: DataFrame, role: str) -> DataFrame:
@@ -75,7 +72,7 @@ def enrich_flights(
     airlines: DataFrame,
     airports: DataFrame,
     check_keys: bool = True,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every flight with AIRLINE_NAME and ORIGIN_/DESTINATION_ airport details.
 
@@ -86,10 +83,10 @@ def enrich_flights(
         sizes = check_reference_tables(airlines, airports)
 
         def sized(df: DataFrame, table: str) -> DataFrame:
-            return F.broadcast(df) if sizes[table] <= max_broadcast_rows else df
+            return F.broadcast(df) if sizes[table] <= max_broadcast_bytes else df
     else:
         def sized(df: DataFrame, table: str) -> DataFrame:
-            return checked_broadcast(df, max_broadcast_rows)
+            return checked_broadcast(df, max_broadcast_bytes)
 
     carriers = sized(
         airlines.select(F.col("IATA_CODE").alias("__airline_code"), F.col("AIRLINE").alias("AIRLINE_NAME")),

@@ -23,7 +23,7 @@ from tarmac.functions.columns import (
     distance_category,
     route_key,
 )
-from tarmac.operators.ordering import checked_broadcast
+from tarmac.operators.broadcasts import checked_broadcast
 from tarmac.schemas import (
     DELAY_THRESHOLD,
     LABEL,
@@ -31,10 +31,9 @@ from tarmac.schemas import (
     MODEL_FEATURES,
     RECORD_KEY,
 )
+from tarmac.session import checkpoint_root
 
 BUSY_QUANTILE = 0.75
-# Route-flag tables up to this many routes are broadcast; larger ones are shuffled.
-MAX_BROADCAST_ROUTES = 2_000_000
 
 
 def completed_flights(flights: DataFrame) -> DataFrame:
@@ -74,7 +73,6 @@ class BusyRoutes:
 
     counts: DataFrame
     cutoff: float
-    routes: int
 
     def flags(self) -> DataFrame:
         """One row per route: ROUTE, flights, cutoff, IS_BUSY_ROUTE."""
@@ -85,14 +83,12 @@ class BusyRoutes:
             F.when(F.col("flights") >= F.lit(self.cutoff), BUSY_YES).otherwise(BUSY_NO).alias("IS_BUSY_ROUTE"),
         )
 
-    def busy_routes(self, max_broadcast_rows: int = MAX_BROADCAST_ROUTES) -> DataFrame:
+    def busy_routes(self) -> DataFrame:
         """The busy routes only, ready to be joined as a membership flag."""
         busy = self.counts.where(F.col("flights") >= F.lit(self.cutoff)).select(
             F.col("ROUTE").alias("__busy_route")
         )
-        if self.routes <= max_broadcast_rows:
-            return F.broadcast(busy)
-        return checked_broadcast(busy, max_broadcast_rows)
+        return checked_broadcast(busy)
 
     def apply(self, df: DataFrame, route_col: str = "ROUTE") -> DataFrame:
         """Add IS_BUSY_ROUTE: 'sim' for busy routes, 'nao' otherwise (also for null routes)."""
@@ -105,13 +101,10 @@ class BusyRoutes:
 
 def fit_busy_routes(completed: DataFrame, quantile: float = BUSY_QUANTILE) -> BusyRoutes:
     """Fit the cutoff: the linear-interpolated ``quantile`` of the per-route counts (0 if none)."""
-    counts = route_counts(completed)
-    row = counts.agg(
-        F.percentile(F.col("flights"), F.lit(quantile)).alias("cutoff"),
-        F.count(F.lit(1)).alias("routes"),
-    ).first()
-    cutoff = float(row["cutoff"]) if row["cutoff"] is not None else 0.0
-    return BusyRoutes(counts=counts, cutoff=cutoff, routes=int(row["routes"]))
+    checkpoint_root(completed.sparkSession)
+    counts = route_counts(completed).checkpoint()
+    cutoff = counts.agg(F.percentile(F.col("flights"), F.lit(quantile))).first()[0]
+    return BusyRoutes(counts=counts, cutoff=float(cutoff or 0.0))
 
 
 def busy_route_flag(completed: DataFrame, quantile: float = BUSY_QUANTILE) -> DataFrame:

@@ -1,11 +1,11 @@
 """Ordered work (positions, running totals, percentile ranks) without a global window.
 
 A window with an ``orderBy`` and no ``partitionBy`` funnels every row through one
-task. These helpers split the order into value ranges instead: approximate
-quantiles give range boundaries, each range is ordered on its own, and the
-totals of the earlier ranges are added as offsets. The result is exact; the
-quantiles only balance the work. Inputs with many repeated order values should
-be pre-aggregated to one row per value first, which the callers do.
+task. These helpers let Spark deal the rows out by ranges of the order instead. Each
+range is ordered on its own, and the totals of the earlier ranges are added as
+offsets. The ranges are written before they are counted, so that all steps see the
+same ones, even after a lost executor. Adaptive execution merges the ranges of a
+small table into one.
 """
 
 from __future__ import annotations
@@ -15,142 +15,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__range_bucket"
-_MAX_BUCKETS = 256
-# Tables with at most this many rows (counted first) are ordered in one window.
-SINGLE_WINDOW_ROWS = 200_000
+from tarmac.session import checkpoint_root
 
+_RANGE = "__range"
 
-def _fits_one_window(df: DataFrame, limit: int | None) -> bool:
-    limit = SINGLE_WINDOW_ROWS if limit is None else limit
-    return limit > 0 and df.limit(limit + 1).count() <= limit
 
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted, so the planner falls back
-    to a shuffle join. The count reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, min(int(buckets), _MAX_BUCKETS))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(partitions, _MAX_BUCKETS))
-
-
-def range_bucket(df: DataFrame, key: str, descending: bool, buckets: int | None = None) -> DataFrame:
-    """Add a bucket column that follows the order of numeric ``key``; nulls go last."""
-    b = _bucket_count(df, buckets)
-    cuts: list[float] = []
-    if b > 1:
-        probs = [i / b for i in range(1, b)]
-        found = df.where(F.col(key).isNotNull() & ~F.isnan(F.col(key).cast("double"))).approxQuantile(key, probs, 0.001)
-        cuts = sorted({float(x) for x in found if x is not None})
-    m = len(cuts)
-    x = F.col(key).cast("double")
-    if m:
-        arr = F.array(*[F.lit(c) for c in cuts])
-        below = F.size(F.filter(arr, lambda c: c <= x))
-    else:
-        below = F.lit(0)
-    ordered = (F.lit(m) - below) if descending else below
-    return df.withColumn(_BUCKET, F.when(x.isNull() | F.isnan(x), F.lit(m + 1)).otherwise(ordered).cast("int"))
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows with the number of their range; ranges ascend with the order."""
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
 
 
 def _order_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
-    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
+    return [F.col(f"`{c}`").desc_nulls_last() if desc else F.col(f"`{c}`").asc_nulls_last() for c, desc in order]
 
 
 def global_position(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    name: str = "rank",
-    buckets: int | None = None,
-    single_window_rows: int | None = None,
+    df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "rank", dtype: str = "int"
 ) -> DataFrame:
-    """Add a 1-based position by ``order`` (a list of (column, descending)).
-
-    The first order column must be numeric; the later ones break ties. A table
-    counted at no more than ``single_window_rows`` rows is ordered in one
-    window; a larger one is split into value ranges.
-    """
-    if _fits_one_window(df, single_window_rows):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*_order_exprs(order))).cast("int"))
-    first, desc = order[0]
-    bucketed = range_bucket(df, first, desc, buckets)
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _BUCKET,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
+    """Add a 1-based position by ``order`` (a list of (column, descending))."""
+    keys = _order_exprs(order)
+    ranged = _in_ranges(df, keys)
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n")).select(
+        _RANGE, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
-    within = Window.partitionBy(_BUCKET).orderBy(*_order_exprs(order))
+    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*keys))
     return (
-        bucketed.join(F.broadcast(offsets), _BUCKET)
-        .withColumn(name, (F.col("__offset") + F.row_number().over(within)).cast("int"))
-        .drop(_BUCKET, "__offset")
+        ranged.join(F.broadcast(offsets), _RANGE)
+        .withColumn(name, (F.col("__offset") + within).cast(dtype))
+        .drop(_RANGE, "__offset")
     )
 
 
-def running_totals(
-    df: DataFrame,
-    key: str,
-    values: Sequence[str],
-    descending: bool = False,
-    buckets: int | None = None,
-    single_window_rows: int | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, key: str, values: Sequence[str], descending: bool = False) -> DataFrame:
     """Running sums of ``values`` in the order of ``key``, one row per distinct key.
 
     Adds ``cum_<v>`` (rows up to and including this key), ``prev_<v>`` (rows
     strictly before it) and ``total_<v>`` (all rows). ``df`` must hold one row
-    per distinct ``key``. Small tables (counted first) use one window.
+    per distinct ``key``.
     """
-    key_order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
-    if _fits_one_window(df, single_window_rows):
-        upto = Window.orderBy(key_order).rowsBetween(Window.unboundedPreceding, 0)
-        whole = Window.orderBy(key_order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        out = df
-        for v in values:
-            out = out.withColumn(f"cum_{v}", F.sum(v).over(upto))
-            out = out.withColumn(f"prev_{v}", F.col(f"cum_{v}") - F.col(v))
-            out = out.withColumn(f"total_{v}", F.sum(v).over(whole))
-        return out
-    bucketed = range_bucket(df, key, descending, buckets)
-    sums = bucketed.groupBy(_BUCKET).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keys = _order_exprs([(key, descending)])
+    ranged = _in_ranges(df, keys)
+    sums = ranged.groupBy(_RANGE).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sums.select(
-        _BUCKET,
+        _RANGE,
         *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in values],
         *[F.sum(f"__t_{v}").over(everything).alias(f"total_{v}") for v in values],
     )
-    upto = Window.partitionBy(_BUCKET).orderBy(key_order).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(F.broadcast(offsets), _BUCKET)
+    upto = Window.partitionBy(_RANGE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), _RANGE)
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"__o_{v}") + F.sum(v).over(upto))
         out = out.withColumn(f"prev_{v}", F.col(f"cum_{v}") - F.col(v))
-    return out.drop(_BUCKET, *[f"__o_{v}" for v in values])
+    return out.drop(_RANGE, *[f"__o_{v}" for v in values])
 
 
-def average_rank_pct(
-    df: DataFrame, value: str, name: str = "pct_rank", single_window_rows: int | None = None
-) -> DataFrame:
+def average_rank_pct(df: DataFrame, value: str, name: str = "pct_rank") -> DataFrame:
     """Ascending percentile rank of ``value`` with tied values sharing their mean rank.
 
     pct = (rows below + (ties + 1) / 2) / rows, so values lie in (0, 1]; for
     10, 20, 20, 30 it gives 0.25, 0.625, 0.625, 1. Rows with a null value get null.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__ties"))
-    ranked = running_totals(counts, value, ["__ties"], single_window_rows=single_window_rows).select(
+    ranked = running_totals(counts, value, ["__ties"]).select(
         value,
         ((F.col("prev___ties") + (F.col("__ties") + 1) / 2.0) / F.col("total___ties")).alias(name),
     )

@@ -57,15 +57,24 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _row_identity(df: DataFrame) -> list:
+    """Two independent 64-bit hashes of a whole row, which rows share only if they are equal.
+
+    Hashing skips nulls, so their places are hashed along.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return [F.xxhash64(nulls, *cols).alias("__first"), F.xxhash64(F.lit(1), *reversed(cols), nulls).alias("__second")]
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row, duplicate_rows = rows minus distinct rows (null equals null, NaN equals NaN).
 
-    Grouping on all columns is combined map-side, so copies of one row are
-    counted inside each task before they are shuffled.
+    Only hashes of the rows are shuffled, and copies of one row are counted
+    inside each task first.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
     return (
-        df.groupBy(*cols)
+        df.groupBy(*_row_identity(df))
         .agg(F.count(F.lit(1)).alias("__n"))
         .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
     )
@@ -217,21 +226,20 @@ def missing_value_strategy(enriched: DataFrame) -> DataFrame:
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One summary row per table: rows, columns, repeated rows and flight flag rates.
 
-    All figures come from one grouped pass over each table: grouping on every
-    column gives the copy count of each distinct row, from which rows, repeats
-    and the flag means follow.
+    All figures come from one pass over each table: grouping on the hashes of
+    whole rows gives the copies of each distinct row and the sums of its flags.
     """
     parts = []
     for name, df in tables.items():
-        cols = [F.col(f"`{c}`") for c in df.columns]
-        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        flags = [flag for flag in ("CANCELLED", "DIVERTED") if flag in df.columns]
+        sums = [F.sum(flag).alias(f"__sum_{flag}") for flag in flags] + [F.count(flag).alias(f"__known_{flag}") for flag in flags]
+        grouped = df.groupBy(*_row_identity(df)).agg(F.count(F.lit(1)).alias("__n"), *sums)
         n = F.col("__n")
 
         def rate(flag: str):
             if flag not in df.columns:
                 return F.lit(None).cast("double")
-            known = F.col(flag).isNotNull()
-            return F.sum(F.when(known, F.col(flag) * n)) / F.sum(F.when(known, n))
+            return F.try_divide(F.sum(f"__sum_{flag}"), F.sum(f"__known_{flag}"))
 
         parts.append(
             grouped.agg(

@@ -44,7 +44,7 @@ def airline_delay_summary(modeling: DataFrame, min_flights: int = MIN_GROUP_FLIG
         .agg(*_base_measures())
         .where(F.col("flights") >= min_flights)
     )
-    ranked = global_position(materialize(agg), [("avg_arrival_delay", True), ("AIRLINE", False)])
+    ranked = global_position(agg, [("avg_arrival_delay", True), ("AIRLINE", False)])
     return ranked.select("AIRLINE", "flights", "avg_arrival_delay", "delayed_rate", "rank").orderBy("rank")
 
 
@@ -89,7 +89,7 @@ def route_summary(modeling: DataFrame, min_flights: int = MIN_GROUP_FLIGHTS) ->
         .agg(*_base_measures(), F.avg("DISTANCE").alias("avg_distance"))
         .where(F.col("flights") >= min_flights)
     )
-    ranked = global_position(materialize(agg), [("delayed_rate", True), ("ROUTE", False)])
+    ranked = global_position(agg, [("delayed_rate", True), ("ROUTE", False)])
     return ranked.select(
         "ROUTE", "flights", "avg_arrival_delay", "delayed_rate", "avg_distance", "rank"
     ).orderBy("rank")
@@ -152,7 +152,7 @@ def cancellation_summary(flights: DataFrame) -> DataFrame:
         .groupBy(F.col("CANCELLATION_REASON").alias("reason"))
         .agg(F.count(F.lit(1)).alias("flights"))
     )
-    ranked = global_position(materialize(agg), [("flights", True), ("reason", False)])
+    ranked = global_position(agg, [("flights", True), ("reason", False)])
     return ranked.select("reason", "flights", "rank").orderBy("rank")
 
 

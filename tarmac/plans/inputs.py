@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.enrich import check_reference_tables, enrich_flights
 from tarmac.operators.features import modeling_table, row_passes_modeling
-from tarmac.sources.tables import load_tables, read_schedule, table_path
+from tarmac.sources.tables import find_table, load_tables, read_schedule
 from tarmac.session import shared_path
 
 
-def study_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, spread: bool = True) -> dict[str, DataFrame]:
-    """The three tables by name; ``spread=False`` for column-wise profiling jobs."""
-    t = load_tables(spark, data_dir, row_limit, spread)
+def study_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, as_stored: bool = False) -> dict[str, DataFrame]:
+    """The three tables by name; ``as_stored`` keeps NaN apart from null."""
+    t = load_tables(spark, data_dir, row_limit, as_stored)
     return {"airlines": t.airlines, "airports": t.airports, "flights": t.flights}
 
 
@@ -57,7 +57,7 @@ def checked_flights(spark: SparkSession, data_dir: str, row_limit: int = 0) -> D
 
 
 def schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_schedule(spark, table_path(data_dir, "flight_schedule"))
+    return read_schedule(spark, find_table(spark, data_dir, "flight_schedule"))
 
 
 def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:

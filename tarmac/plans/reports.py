@@ -10,6 +10,7 @@ from tarmac.plans.inputs import checked_flights, enriched_flights, labelled_rows
 from tarmac.schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA, MIN_GROUP_FLIGHTS, DEFAULT_ROW_LIMIT
 from tarmac.sources.reports import read_report_csv, write_report_csv
 from tarmac.sources.tables import (
+    find_table,
     read_airlines,
     read_airports,
     read_flights,
@@ -19,8 +20,8 @@ from tarmac.sources.tables import (
 )
 
 
-def flights_table(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    return read_flights(spark, table_path(data_dir, "flights"), spread)
+def flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_flights(spark, find_table(spark, data_dir, "flights"))
 
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +45,11 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_airlines(spark, table_path(data_dir, "airlines"))
+    return read_airlines(spark, find_table(spark, data_dir, "airlines"))
 
 
 def scan_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_airports(spark, table_path(data_dir, "airports"))
+    return read_airports(spark, find_table(spark, data_dir, "airports"))
 
 
 def first_flights(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -67,11 +68,11 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_rows(study_tables(spark, data_dir))
+    return quality.duplicate_rows(study_tables(spark, data_dir, as_stored=True))
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [quality.column_profile(df, name) for name, df in study_tables(spark, data_dir, spread=False).items()]
+    parts = [quality.column_profile(df, name) for name, df in study_tables(spark, data_dir).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -79,7 +80,7 @@ def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_profile(flights_table(spark, data_dir, spread=False), approximate=True)
+    return quality.column_profile(flights_table(spark, data_dir), approximate=True)
 
 
 def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.top_missing_columns(quality.column_profile(flights_table(spark, data_dir, spread=False), "flights"))
+    return quality.top_missing_columns(quality.column_profile(flights_table(spark, data_dir), "flights"))
 
 
 def validate_tables(spark: SparkSession, data_dir: str, write_reports: bool = True) -> DataFrame:
@@ -110,12 +111,12 @@ def validate_tables(spark: SparkSession, data_dir: str, write_reports: bool = Tr
     if write_reports:
         jobs = [
             (quality.column_profile(df, name), output_dir(spark, data_dir, "reports", f"{name}_profile"))
-            for name, df in study_tables(spark, data_dir, spread=False).items()
+            for name, df in tables.items()
         ]
         jobs.append((quality.delay_describe(tables["flights"]), output_dir(spark, data_dir, "reports", "arrival_delay_describe")))
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             list(pool.map(lambda job: write_report_csv(*job), jobs))
-    return quality.validate_tables(tables)
+    return quality.validate_tables(study_tables(spark, data_dir, as_stored=True))
 
 
 def missing_value_strategy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tarmac.plans.inputs import labelled_rows, modeling_rows, new_output_dir, ou
 from tarmac.plans.reports import flights_table, written_report
 from tarmac.schemas import LABEL, RECORD_KEY
 from tarmac.session import files_stamp
-from tarmac.sources.tables import table_path
+from tarmac.sources.tables import find_table
 
 
 @dataclass
@@ -41,7 +41,7 @@ _RUNS: dict[tuple, TrainingRun] = {}
 def training_run(spark: SparkSession, data_dir: str, config: TrainingConfig | None = None, row_limit: int = 0) -> TrainingRun:
     """The training run for a data folder, prepared once per session and settings."""
     config = config or TrainingConfig()
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), files_stamp(spark, table_path(data_dir, "flights")), row_limit, tuple(sorted(vars(config).items())))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), files_stamp(spark, find_table(spark, data_dir, "flights")), row_limit, tuple(sorted(vars(config).items())))
     if key not in _RUNS:
         _RUNS[key] = TrainingRun(classify.prepare_training(modeling_rows(spark, data_dir, row_limit, with_reference=False), config))
     return _RUNS[key]
@@ -99,8 +99,11 @@ def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.score(run.model(LOGISTIC), run.data.test)
 
 
-def forest_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_test_scores(spark: SparkSession, data_dir: str, save_model: bool = False) -> DataFrame:
+    """The forest's scores of the test rows; ``save_model`` also saves the fitted forest."""
     run = training_run(spark, data_dir)
+    if save_model:
+        run.model(FOREST).write().overwrite().save(output_dir(spark, data_dir, "models", FOREST))
     return classify.score(run.model(FOREST), run.data.test)
 
 

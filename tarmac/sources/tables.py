@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.columns import nan_to_null
+from tarmac.operators.ordering import global_position
 from tarmac.schemas import (
     AIRLINES_SCHEMA,
     AIRPORTS_SCHEMA,
@@ -48,6 +49,7 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -72,14 +74,10 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return raw.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, as_stored: bool = False) -> DataFrame:
     """Read a parquet or headed CSV table under a declared schema.
 
-    A table stored as very few parquet row groups arrives as fewer scan tasks
-    than the session can run at once; it is then spread over
-    ``min_partitions`` (default: the default parallelism) so that later stages
-    are not single-threaded. A large table split over many files already has
-    enough scan tasks and is read as it is.
+    ``as_stored`` keeps NaN apart from null, for jobs that compare whole rows.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
@@ -87,11 +85,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, min_partiti
         df = _read_csv(spark, path, schema)
     else:
         df = spark.read.schema(schema).parquet(path)
-    df = normalize_missing(df.select(*[f.name for f in schema.fields]))
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
-    return df
+    df = df.select(*[f.name for f in schema.fields])
+    return df if as_stored else normalize_missing(df)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -99,18 +94,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_flights(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The flight export; ``spread=False`` keeps the scan as stored (for column-wise jobs)."""
-    return read_table(spark, path, FLIGHTS_SCHEMA, min_partitions=None if spread else 1)
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table of a data folder lies: as parquet, or else as the CSV export ``<dir>/<name>.csv``."""
+    stored, exported = table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}.csv"
+    return exported if not path_exists(spark, stored) and path_exists(spark, exported) else stored
 
 
-def read_airlines(spark: SparkSession, path: str) -> DataFrame:
-    # Reference tables are broadcast, so they are never spread.
-    return read_table(spark, path, AIRLINES_SCHEMA, min_partitions=1)
+def read_flights(spark: SparkSession, path: str, as_stored: bool = False) -> DataFrame:
+    return read_table(spark, path, FLIGHTS_SCHEMA, as_stored)
 
 
-def read_airports(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, AIRPORTS_SCHEMA, min_partitions=1)
+def read_airlines(spark: SparkSession, path: str, as_stored: bool = False) -> DataFrame:
+    return read_table(spark, path, AIRLINES_SCHEMA, as_stored)
+
+
+def read_airports(spark: SparkSession, path: str, as_stored: bool = False) -> DataFrame:
+    return read_table(spark, path, AIRPORTS_SCHEMA, as_stored)
 
 
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
@@ -124,10 +123,9 @@ _CUTOFF_SLACK = 0.002
 def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """The first n rows in export order (smallest RECORD_ID); 0 means all rows.
 
-    A plain ordered limit would make every partition keep its n smallest rows
-    and merge them all in one task. Instead an approximate quantile of
-    RECORD_ID gives a cutoff whose rank is at least n; only rows up to that
-    cutoff (about n of them) are ordered, and the exact cut is made there.
+    An approximate quantile of RECORD_ID gives a cutoff whose rank is at least n.
+    Only rows up to that cutoff, about n of them, are numbered in order, by ranges
+    that run side by side.
     """
     if n is None or n <= 0:
         return flights
@@ -136,12 +134,13 @@ def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
         return flights
     share = min(1.0, n / total + 2 * _CUTOFF_SLACK)
     found = flights.approxQuantile(RECORD_KEY, [share], _CUTOFF_SLACK / 2)
+    first = flights
     if found and share < 1.0:
-        cutoff = found[0]
-        narrowed = flights.where(F.col(RECORD_KEY) <= F.lit(cutoff))
+        narrowed = flights.where(F.col(RECORD_KEY) <= F.lit(found[0]))
         if narrowed.count() >= n:
-            return narrowed.orderBy(*export_order(flights)).limit(int(n))
-    return flights.orderBy(*export_order(flights)).limit(int(n))
+            first = narrowed
+    order = [(RECORD_KEY, False)] + [(c, False) for c in flights.columns if c != RECORD_KEY]
+    return global_position(first, order, "__position", "bigint").where(F.col("__position") <= int(n)).drop("__position")
 
 
 def export_order(df: DataFrame) -> list:
@@ -156,13 +155,13 @@ class FlightTables:
     airports: DataFrame
 
 
-def load_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, spread: bool = True) -> FlightTables:
+def load_tables(spark: SparkSession, data_dir: str, row_limit: int = 0, as_stored: bool = False) -> FlightTables:
     """The three study tables from a data folder; ``row_limit`` keeps the first rows."""
-    flights = read_flights(spark, table_path(data_dir, "flights"), spread)
+    flights = read_flights(spark, find_table(spark, data_dir, "flights"), as_stored)
     if row_limit:
         flights = scan_first_n(flights, row_limit)
     return FlightTables(
         flights=flights,
-        airlines=read_airlines(spark, table_path(data_dir, "airlines")),
-        airports=read_airports(spark, table_path(data_dir, "airports")),
+        airlines=read_airlines(spark, find_table(spark, data_dir, "airlines"), as_stored),
+        airports=read_airports(spark, find_table(spark, data_dir, "airports"), as_stored),
     )

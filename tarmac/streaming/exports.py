@@ -166,5 +166,5 @@ def read_incremental_modeling_table(spark: SparkSession, folder: str) -> DataFra
     rows = spark.read.parquet(f"{folder}/rows").drop("batch")
     counts = spark.read.parquet(f"{folder}/route_counts").groupBy("ROUTE").agg(F.sum("flights").alias("flights"))
     row = counts.agg(F.percentile("flights", F.lit(0.75)).alias("cutoff"), F.count(F.lit(1)).alias("routes")).first()
-    busy = BusyRoutes(counts=counts, cutoff=float(row["cutoff"] or 0.0), routes=int(row["routes"]))
+    busy = BusyRoutes(counts=counts, cutoff=float(row["cutoff"] or 0.0))
     return busy.apply(rows).select(*columns)

@@ -124,8 +124,8 @@ def test_training_layout_spreads_copies_and_ignores_input_layout(spark):
     # One row repeated many times next to a few distinct rows.
     rows = [(1, 0.5)] * 3000 + [(i, float(i)) for i in range(2, 60)]
     df = spark.createDataFrame(rows, "a long, b double")
-    a = _data_layout(df.repartition(3), hot_copies=100)
-    b = _data_layout(df.orderBy(F.rand(4)).repartition(11), hot_copies=100)
+    a = _data_layout(df.repartition(3), copies_together=100)
+    b = _data_layout(df.orderBy(F.rand(4)).repartition(11), copies_together=100)
 
     def layout(x):
         return x.withColumn("p", F.spark_partition_id()).groupBy("p", "a", "b").count().collect()
