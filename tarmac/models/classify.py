@@ -144,10 +144,16 @@ def prepare_training(modeling: DataFrame, config: TrainingConfig | None = None)
     checkpoint_root(modeling.sparkSession)
     cols = ([RECORD_KEY] if RECORD_KEY in modeling.columns else []) + MODEL_FEATURES + [LABEL]
     rows = modeling.select(*cols).checkpoint()
-    split = _data_layout(stratified_split(rows, LABEL, config.seed, config.test_share)).checkpoint()
+    return training_data(stratified_split(rows, LABEL, config.seed, config.test_share), config)
+
+
+def training_data(split: DataFrame, config: TrainingConfig | None = None) -> TrainingData:
+    """Lay out and write rows that a column ``is_test`` splits."""
+    checkpoint_root(split.sparkSession)
+    split = _data_layout(split).checkpoint()
     train = split.where(~F.col("is_test"))
     counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    return TrainingData(split=split, class_counts=counts, config=config)
+    return TrainingData(split=split, class_counts=counts, config=config or TrainingConfig())
 
 
 def fit_majority(data: TrainingData) -> PipelineModel:

@@ -44,6 +44,17 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target, FLIGHTS_SCHEMA)
 
 
+def ingest_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Start from the CSV exports of a folder: write the curated flights, airlines and airports, return the flights.
+
+    Fails if one of the three exports is absent.
+    """
+    tables = study_tables(spark, export_dir)
+    for name in ("airlines", "airports"):
+        tables[name].write.parquet(new_output_dir(spark, export_dir, "curated", name))
+    return ingest_flights(spark, export_dir)
+
+
 def scan_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_airlines(spark, find_table(spark, data_dir, "airlines"))
 

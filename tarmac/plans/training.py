@@ -158,9 +158,14 @@ def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_metrics(spark, data_dir, save_models=True)
 
 
-def schedule_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upcoming flights with their features; past flights tell which routes are busy."""
     busy = fit_busy_routes(completed_flights(flights_table(spark, data_dir)))
-    return schedule_features(schedule_rows(spark, data_dir), busy).select(
+    return schedule_features(schedule_rows(spark, data_dir), busy)
+
+
+def schedule_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_schedule_features(spark, data_dir).select(
         "SCHEDULE_ID", "ROUTE", "SCHEDULED_DEPARTURE_MINUTES", "SCHEDULED_ARRIVAL_MINUTES",
         "DEPARTURE_PERIOD", "DISTANCE_CATEGORY", "IS_BUSY_ROUTE",
     )
@@ -170,9 +175,7 @@ def scheduled_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every upcoming scheduled flight with the chosen model; written as a table."""
     run = training_run(spark, data_dir)
     name, _ = classify.choose_best(model_metrics(spark, data_dir).collect())
-    busy = fit_busy_routes(completed_flights(flights_table(spark, data_dir)))
-    rows = schedule_features(schedule_rows(spark, data_dir), busy)
-    scored = classify.score(run.model(name), rows, keep=["SCHEDULE_ID"])
+    scored = classify.score(run.model(name), flight_schedule_features(spark, data_dir), keep=["SCHEDULE_ID"])
     target = new_output_dir(spark, data_dir, "tables", "scheduled_flight_scores")
     scored.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
