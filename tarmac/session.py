@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "executor can reach before running these jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="tarmac-checkpoint-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not existing.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

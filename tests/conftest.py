@@ -16,7 +16,6 @@ def spark():
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tarmac-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
