@@ -13,9 +13,12 @@ similarity. Points are drawn only up to the time by which all components of a te
 have one, so long texts cost little more than reading them.
 
 Texts that agree in a band of components may be linked. Such texts are gathered in
-clusters, and within a cluster all texts are compared exactly. Clusters larger than
-``PACK`` texts are cut into packs, each pair of packs being one piece of work. Exact
-copies count as one text throughout. Texts without words are copies of each other.
+clusters. Each text is first compared with the text that leads most of its bands,
+which joins nearly all copies of a text in one pass, however many there are. Texts of
+a cluster that are still apart are then compared exactly with all others of the
+cluster; texts already in one group are not compared again. Large clusters are cut
+into packs, each pair of packs being one piece of work. Exact copies count as one text
+throughout. Texts without words are copies of each other.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ from tarmac.sources.tables import table_path
 
 BANDS = 24
 BAND_ROWS = 6
+#: Texts in one pack; a text counts once for every ``LONG_WORDS`` of its words, so that long texts fit in memory.
 PACK = 1024
+LONG_WORDS = 4096
+#: Pieces of work are sent to the texts, not the texts to them, up to this many.
+BROADCAST_PIECES = 500_000
 _COMPONENTS = BANDS * BAND_ROWS
 _ID_BITS = np.uint64(48)
 
@@ -146,9 +153,9 @@ def _with_members(batches):
     for batch in batches:
         for part in text_slices(batch, "text"):
             members, bounds = Bags(part.column("text")).members()
+            rest = part.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
-                [part.column("print"), part.column("cluster"), _lists(members.view(np.int64), bounds)],
-                names=["print", "cluster", "members"],
+                [*rest.columns, _lists(members.view(np.int64), bounds)], names=[*rest.schema.names, "members"]
             )
 
 
@@ -205,29 +212,60 @@ def _compared(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _pieces(clustered: DataFrame) -> DataFrame:
-    """Deal the texts out into pieces of work of about ``PACK`` texts.
+def _pieces(parts: DataFrame) -> DataFrame:
+    """Deal the texts of clusters that are still in several parts out into pieces of work.
 
-    Small clusters share pieces. A text of a large cluster goes to one piece for each
-    pack of the cluster, where it meets that pack.
+    ``parts`` holds print, cluster, the part of the cluster that the text is known to
+    belong to, and its load. Small clusters share pieces. In a large cluster, the
+    largest part and the rest are cut into packs; each pack of the rest meets every
+    pack, while packs of the largest part do not meet each other.
     """
-    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("texts"))
-    total = sizes.where(F.col("texts") <= PACK).agg(F.coalesce(F.sum("texts"), F.lit(0))).first()[0]
-    packs = F.ceil(F.col("texts") / PACK).cast("long")
-    pack = F.pmod(F.xxhash64("print"), packs)
-    met = F.when(packs > 1, F.sequence(F.lit(0).cast("long"), packs - 1)).otherwise(F.array(F.lit(0).cast("long")))
-    dealt = clustered.join(sizes, "cluster").withColumn("pack", pack).withColumn("packs", packs)
-    dealt = dealt.withColumn("met", F.explode(met))
-    shared = F.pmod(F.xxhash64("cluster"), F.lit(total // PACK + 1))
+    loads = parts.groupBy("cluster", "part").agg(F.sum("load").alias("load"))
+    clusters = loads.groupBy("cluster").agg(
+        F.max(F.struct("load", "part")).alias("largest"), F.sum("load").alias("load"), F.count("*").alias("n")
+    ).where("n > 1").select("cluster", "largest", F.col("load").alias("whole")).checkpoint()
+    total = clusters.where(F.col("whole") <= PACK).agg(F.coalesce(F.sum("whole"), F.lit(0))).first()[0]
+    packs = lambda load: F.ceil(load / PACK).cast("long")
+    rest, most = packs(F.col("whole") - F.col("largest.load")), packs(F.col("largest.load"))
+    settled = F.col("part") == F.col("largest.part")
+    code = F.xxhash64("print")
+    dealt = parts.join(clusters, "cluster").select(
+        "print", "cluster", "whole",
+        F.when(settled, rest + F.pmod(code, most)).otherwise(F.pmod(code, rest)).alias("pack"),
+        F.when(settled, rest - 1).otherwise(rest + most - 1).alias("last"),
+    )
+    small = F.col("whole") <= PACK
+    zero = F.lit(0).cast("long")
+    dealt = dealt.withColumn("met", F.explode(F.sequence(zero, F.when(small, zero).otherwise(F.col("last")))))
     return dealt.select(
-        "print", "cluster",
-        F.when(F.col("packs") == 1, F.lit(-1)).otherwise(F.col("cluster")).alias("of"),
-        F.when(F.col("packs") == 1, shared).otherwise(F.least("pack", "met")).alias("low"),
-        F.greatest("pack", "met").alias("high"),
-        (F.col("pack") > F.col("met")).cast("int").alias("side"),
+        "print",
+        F.when(small, -1).otherwise(F.col("cluster")).alias("of"),
+        F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(int(total) // PACK + 1))).otherwise(F.least("pack", "met")).alias("low"),
+        F.when(small, zero).otherwise(F.greatest("pack", "met")).alias("high"),
+        F.when(small, 0).otherwise((F.col("pack") > F.col("met")).cast("int")).alias("side"),
     )
 
 
+def _led(members: DataFrame) -> DataFrame:
+    """Texts that are similar to the leader of most of their bands: (print, leader)."""
+    leaders = members.where("leads").select(F.col("print").alias("leader"), F.col("members").alias("led"))
+    pairs = members.where("leader is not null").select("print", "leader", "members").join(leaders, "leader")
+    common = F.size(F.array_intersect("members", "led"))
+    return pairs.where(9 * common >= 4 * (F.size("members") + F.size("led"))).select("print", "leader")
+
+
+def _similar_texts(members: DataFrame) -> DataFrame:
+    """Links that join all texts of a group, directly or through others: (a, b)."""
+    led = _led(members).checkpoint()
+    parts = members.select(
+        "print", "cluster", F.greatest(F.lit(1), F.ceil(F.size("members") / LONG_WORDS)).alias("load")
+    ).join(connected_components(led).withColumnRenamed("node", "print"), "print", "left")
+    pieces = _pieces(parts.select("print", "cluster", F.coalesce("component", "print").alias("part"), "load")).checkpoint()
+    small = pieces.count() <= BROADCAST_PIECES
+    work = members.select("print", "cluster", "members").join(F.broadcast(pieces) if small else pieces, "print")
+    return led.union(work.groupBy("of", "low", "high").applyInArrow(_compared, "a long, b long"))
+
+
 def duplicate_groups(documents: DataFrame) -> DataFrame:
     """The group of each document: (doc_id, row_key, group_id, kept).
 
@@ -244,20 +282,25 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = described.groupBy("print").agg(F.min(F.struct("row_key", "bands")).alias("text"))
     buckets = texts.select("print", F.explode("text.bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("print").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = buckets.join(leaders, "band").select("print", "leader")
-    clusters = connected_components(candidates)
+    candidates = buckets.join(leaders, "band").where("print != leader").groupBy("print", "leader").agg(
+        F.count("*").alias("shared")
+    ).checkpoint()
+    clusters = connected_components(candidates.select("print", "leader"))
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("print", "cluster")
-    chosen = texts.select("print", "text.row_key").join(clusters, "print").checkpoint()
+    closest = candidates.groupBy("print").agg(F.max(F.struct("shared", "leader")).alias("closest")).select("print", "closest.leader")
+    leading = closest.select(F.col("leader").alias("print"), F.lit(True).alias("leads")).distinct()
+    chosen = texts.select("print", "text.row_key").join(clusters, "print").join(closest, "print", "left").join(
+        leading, "print", "left"
+    ).checkpoint()
 
     members = (
         keyed.select("row_key", "text").join(chosen, "row_key")
-        .select("print", "cluster", "text")
-        .mapInArrow(_with_members, "print long, cluster long, members array<bigint>")
+        .select("print", "cluster", "leader", "leads", "text")
+        .mapInArrow(_with_members, "print long, cluster long, leader long, leads boolean, members array<bigint>")
         .dropDuplicates(["print"])
+        .checkpoint()
     )
-    work = _pieces(chosen.select("print", "cluster")).join(members.select("print", "members"), "print")
-    links = work.groupBy("of", "low", "high").applyInArrow(_compared, "a long, b long")
-    groups = connected_components(links).withColumnRenamed("node", "print")
+    groups = connected_components(_similar_texts(members)).withColumnRenamed("node", "print")
 
     grouped = described.select("doc_id", "row_key", "row", "print").join(groups, "print", "left").withColumn(
         "group", F.coalesce("component", "print")

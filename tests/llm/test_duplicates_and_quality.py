@@ -40,8 +40,10 @@ def _similar(a: str | None, b: str | None) -> bool:
     return 5 * (a & b).total() >= 4 * (a | b).total()
 
 
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PACK", 16)
+@pytest.mark.parametrize("pack, pieces", [(4, 0), (16, 500_000)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pack, pieces):
+    monkeypatch.setattr(near_duplicates, "PACK", pack)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_PIECES", pieces)
     rng = random.Random(3)
     texts = [None, "", " ", "short text", "short text"]
     for base in range(12):
@@ -63,6 +65,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert near_duplicates.without_near_duplicates(documents).count() == len(set(group))
 
 
+def test_texts_apart_from_their_leader_still_meet_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PACK", 4)
+    runs = lambda start: list(range(start, start + 100))
+    # A chain: each set is similar to the next one only. No leader is given, so every link comes from the pieces.
+    rows = [(i, 0, None, None, runs(10 * i)) for i in range(30)] + [(i, 1, 100, i == 100, runs(0)) for i in range(100, 130)]
+    members = spark.createDataFrame(rows, "print long, cluster long, leader long, leads boolean, members array<bigint>")
+    links = near_duplicates._similar_texts(members)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert {found[i] for i in range(1, 30)} == {0} and {found[i] for i in range(101, 130)} == {100}
+
+
 def test_lines_within_one_edit_of_an_earlier_line_go(spark):
     rows = [
         (1, "a b c d e f g h i j\nx y"),
