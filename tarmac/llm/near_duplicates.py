@@ -305,9 +305,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = described.select("doc_id", "row_key", "row", "print").join(groups, "print", "left").withColumn(
         "group", F.coalesce("component", "print")
     )
+    # Written first, so that the join below can split the rows of a large group.
     first = grouped.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
-    )
+    ).checkpoint()
     return grouped.join(first, "group").select(
         "doc_id", "row_key", F.col("first.doc_id").alias("group_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
