@@ -177,9 +177,10 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     each = lines.select("doc_id", "row_key", F.inline(F.arrays_zip(F.col("numbers").alias("line"), F.col("lines").alias("words"))))
     each = each.toDF("doc_id", "row_key", "line", "words")
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key", "line")
-    distinct = each.groupBy("words").agg(F.min(place).alias("place")).checkpoint()
-    near = _near_lines(keyed, lines, distinct).select("words", F.lit(True).alias("near"))
-    first = distinct.join(near, "words", "left")
+    distinct = each.groupBy("words").agg(F.min(place).alias("place"), F.count("*").alias("n")).checkpoint()
+    near = _near_lines(keyed, lines, distinct.drop("n")).select("words", F.lit(True).alias("near"))
+    # Written first, so that the join below can split the rows of a very common line.
+    first = distinct.join(near, "words", "left").where("n > 1 or near").drop("n").checkpoint()
     later = (F.col("line") != F.col("place.line")) | (F.col("row_key") != F.col("place.row_key"))
     repeats = each.select("row_key", "line", "words").join(first, "words").where(later | F.col("near"))
     return repeats.groupBy("row_key").agg(F.collect_set("line").alias("removed"))
