@@ -76,6 +76,14 @@ def test_texts_apart_from_their_leader_still_meet_in_pieces(spark, monkeypatch):
     assert {found[i] for i in range(1, 30)} == {0} and {found[i] for i in range(101, 130)} == {100}
 
 
+def test_empty_tables_and_repeated_rows(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert near_duplicates.without_near_duplicates(empty).count() == 0
+    assert line_dedup.without_repeated_lines(empty).count() == 0
+    rows = spark.createDataFrame([(1, "a b c d e f")] * 3 + [(None, "a b c d e f"), (2, None), (3, None)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(rows).collect()) == [1, 2]
+
+
 def test_lines_within_one_edit_of_an_earlier_line_go(spark):
     rows = [
         (1, "a b c d e f g h i j\nx y"),
