@@ -3,9 +3,13 @@
 Counts of word pairs are rounded down to powers of two, and a pair with level q
 is put into the filter q times, as (pair, 1) to (pair, q). A pair's count is
 read back by probing (pair, 1), (pair, 2) and so on up to the first miss. Pairs
-seen once have level 0 and take no room. The filter is broadcast in slices of a
-bounded size; contexts are spread over the slices and the scores are summed
-over them, so a larger corpus takes more slices and never a larger one.
+seen once have level 0 and take no room.
+
+All pairs are counted, whatever their words. They are dealt by hash to parts of
+a bounded size, and each part makes its own piece of the filter and the sums of
+its contexts. As many parts as fit into a slice are broadcast together, and the
+scores are summed over the slices, so a larger corpus takes more slices and
+never a larger one.
 
 A word w after context h has the probability
 
@@ -13,10 +17,8 @@ A word w after context h has the probability
 
 with p(w) the smoothed share of w among all training tokens, ``stored(h)`` the
 sum of the rounded counts after h, and ``rest(h)`` one more than the number of
-different words seen once after h. Pairs are counted among the words frequent
-enough for the context vocabulary; any other word follows and precedes by its
-own share alone. Those shares are exact for every word: frequent words are
-broadcast, the others are joined.
+different words seen once after h. The shares are exact for every word: those of
+frequent words are broadcast, the others are joined.
 
 Words are compared with A to Z in lower case. Each text ends with one end token.
 Null counts as an empty text, which holds the end token alone.
@@ -24,8 +26,8 @@ Null counts as an empty text, which holds the end token alone.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,16 @@ from tarmac.llm.words import mix, text_slices, word_hashes
 from tarmac.session import checkpoint_root
 from tarmac.sources.tables import table_path
 
-#: Words that may form pairs, at most; 16 bytes each on every worker.
+#: Words whose shares are broadcast, at most; 16 bytes each on every worker. The shares of others are joined.
 CONTEXT_WORDS = 1 << 17
 #: Bits of one broadcast slice of the filter, at most (32 MB).
 SLICE_BITS = 1 << 28
+#: Contexts of one broadcast slice, at most; 20 bytes each.
+SLICE_CONTEXTS = 1 << 22
+#: Training tokens of one part, about.
+PART_TOKENS = 1 << 21
+#: The pairs of a context with more tokens are spread over all parts.
+BUSY_TOKENS = 1 << 21
 BITS_PER_ENTRY = 10
 PROBES = 6
 SMOOTHING = 0.1
@@ -55,35 +63,48 @@ def with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens.view(np.int64), bounds + np.arange(len(bounds))
 
 
-def _counted(keys: np.ndarray, names: tuple[str, ...]) -> pa.RecordBatch:
-    values, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=list(names))
+def after_which(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The context of each token: the one before it; a text opens after an end token."""
+    before = np.empty_like(tokens)
+    before[1:] = tokens[:-1]
+    before[bounds[:-1]] = _END.view(np.int64)
+    return before
+
+
+def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each context and the word after it."""
+    with np.errstate(over="ignore"):
+        return mix(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], keys_of, names: tuple[str, ...], limit: int = 1 << 21):
+def _gathered(batches: Iterator[pa.RecordBatch], keys_of, counted, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Count keys over many slices before they leave the task."""
     held, size = [], 0
     for batch in batches:
         for part in text_slices(batch, "text"):
             held.append(keys_of(part.column("text")))
-            size += len(held[-1])
+            size += held[-1].shape[-1]
             if size >= limit:
-                yield _counted(np.concatenate(held), names)
+                yield counted(np.concatenate(held, axis=-1))
                 held, size = [], 0
     if held:
-        yield _counted(np.concatenate(held), names)
+        yield counted(np.concatenate(held, axis=-1))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """Occurrences of every token in the column ``text``: (token, n)."""
 
+    def counted(tokens):
+        values, counts = np.unique(tokens, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["token", "n"])
+
     def count(batches):
-        return _gathered(batches, lambda column: with_ends(column)[0], ("token", "n"))
+        return _gathered(batches, lambda column: with_ends(column)[0], counted)
 
     return texts.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-class ContextWords:
+class FrequentWords:
     """The frequent words in hash order, with their counts; a word's place is its number."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray) -> None:
@@ -92,20 +113,18 @@ class ContextWords:
 
     def numbers(self, tokens: np.ndarray) -> np.ndarray:
         """The number of each token, or -1."""
-        if not len(self.tokens):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-        return np.where(self.tokens[at] == tokens, at, -1)
+        return _places(self.tokens, tokens)
+
 
-    def pairs(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each token, context number * size + own number, or -1; a text opens after an end token."""
-        before = np.empty_like(numbers)
-        before[1:] = numbers[:-1]
-        before[bounds[:-1]] = self.numbers(np.array([_END]).view(np.int64))[0]
-        return np.where((before >= 0) & (numbers >= 0), before * len(self.tokens) + numbers, -1)
+def _places(known: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Where each token stands in the ascending array ``known``, or -1."""
+    if not len(known):
+        return np.full(len(tokens), -1)
+    at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+    return np.where(known[at] == tokens, at, -1)
 
 
-def frequent_words(counts: DataFrame, limit: int = CONTEXT_WORDS) -> tuple[ContextWords, int]:
+def frequent_words(counts: DataFrame, limit: int = CONTEXT_WORDS) -> tuple[FrequentWords, int]:
     """The words with at least the smallest count that no more than ``limit`` words reach, and that count."""
     sizes = counts.groupBy("n").count().where(F.col("count") > 0)
     # One row per distinct count; only the largest counts can matter.
@@ -117,139 +136,221 @@ def frequent_words(counts: DataFrame, limit: int = CONTEXT_WORDS) -> tuple[Conte
             break
         least = row["n"]
     table = counts.where(F.col("n") >= least).toArrow()
-    return ContextWords(table["token"].to_numpy(), table["n"].to_numpy()), least
+    return FrequentWords(table["token"].to_numpy(), table["n"].to_numpy()), least
 
 
-def pair_levels(texts: DataFrame, words) -> DataFrame:
-    """Every pair of context words with the rounded logarithm of its count: (pair, level)."""
+class Parts:
+    """How pairs are dealt: by context, and those of busy contexts by the whole pair."""
 
-    def count(batches):
-        def pairs(column):
-            tokens, bounds = with_ends(column)
-            found = words.value.pairs(words.value.numbers(tokens), bounds)
-            return found[found >= 0]
+    def __init__(self, count: int, busy: np.ndarray) -> None:
+        self.count, self.busy = count, busy
 
-        return _gathered(batches, pairs, ("pair", "n"))
+    def of(self, contexts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        keys = np.where(_places(self.busy, contexts) >= 0, pairs, contexts.view(np.uint64))
+        return (keys % np.uint64(self.count)).astype(np.int64)
 
-    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.select("pair", F.floor(F.log2("n") + 1e-9).cast("int").alias("level"))
 
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The rounded logarithm of each count."""
+    return np.frexp(counts)[1] - 1
 
-def filter_bits(pairs: np.ndarray, level: int | np.ndarray, bits: int) -> np.ndarray:
-    """The places of (pair, level) in a filter of ``bits`` bits: one row per probe."""
-    with np.errstate(over="ignore"):
-        first = mix(pairs.view(np.uint64) * np.uint64(MAX_LEVEL) + np.asarray(level).astype(np.uint64))
-        step = mix(first) | np.uint64(1)
-        return np.stack([(first + np.uint64(k) * step) % np.uint64(bits) for k in range(PROBES)])
 
+def rounded_counts(levels: np.ndarray) -> np.ndarray:
+    """The counts that levels stand for."""
+    return np.where(levels > 0, 2.0**levels, 0.0)
 
-def read_levels(bitmap: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The level of each pair, by probing for one level after another until a miss."""
-    levels = np.zeros(len(pairs), dtype=np.int64)
-    left = np.arange(len(pairs))
-    for level in range(1, MAX_LEVEL):
-        if not len(left):
-            break
-        places = filter_bits(pairs[left], level, len(bitmap) * 8)
-        hit = np.ones(len(left), dtype=bool)
-        for row in places:
-            hit &= (bitmap[row >> np.uint64(3)] >> (row & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        left = left[hit]
-        levels[left] = level
-    return levels
 
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for each run of values between two edges."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-#: Bytes of the filter that one task fills.
-_BLOCK_BYTES = 1 << 18
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
-def build_filter(levels: DataFrame, bits: int) -> np.ndarray:
-    """Fill a filter in blocks, each by one task, and return its bytes."""
 
-    def places(batches):
-        for batch in batches:
-            pairs, top = batch.column("pair").to_numpy(), batch.column("level").to_numpy()
-            for start in range(0, len(pairs), 1 << 16):
-                part, most = pairs[start : start + (1 << 16)], top[start : start + (1 << 16)]
-                each = np.repeat(part, most)
-                step = np.arange(len(each)) - np.repeat(np.cumsum(most) - most, most) + 1
-                spots = np.unique(filter_bits(each, step, bits).ravel().view(np.int64))
-                block = spots // (_BLOCK_BYTES * 8)
-                edges = np.flatnonzero(np.diff(block, prepend=-1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(block[edges].astype(np.int32)),
-                        pa.array(
-                            [(s % (_BLOCK_BYTES * 8)).astype(np.uint32).tobytes() for s in np.split(spots, edges[1:])]
-                            if len(spots) else [],
-                            type=pa.binary(),
-                        ),
-                    ],
-                    names=["block", "spots"],
-                )
+def pair_model(texts: DataFrame, parts: Parts) -> DataFrame:
+    """For each part its piece of the filter, and its contexts with ``stored`` and the words seen once after them."""
+
+    def keys(column):
+        tokens, bounds = with_ends(column)
+        before = after_which(tokens, bounds)
+        return np.stack([before.view(np.uint64), pair_hashes(before, tokens)])
+
+    def dealt(keys):
+        pairs, first, counts = np.unique(keys[1], return_index=True, return_counts=True)
+        contexts = keys[0][first].view(np.int64)
+        part = parts.of(contexts, pairs)
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        columns = [contexts[order], pairs[order], counts[order].astype(np.uint32)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[edges[:-1]].astype(np.int32)), *(_packed(values, edges) for values in columns)],
+            names=["part", "contexts", "pairs", "counts"],
+        )
 
     def fill(key, rows):
-        block = np.zeros(_BLOCK_BYTES * 8, dtype=bool)
-        for spots in rows["spots"]:
-            block[np.frombuffer(spots.as_buffer(), dtype=np.uint32)] = True
-        return pa.table({"block": pa.array([key[0].as_py()], type=pa.int32()),
-                         "bytes": pa.array([np.packbits(block, bitorder="little").tobytes()], type=pa.binary())})
-
-    filled = levels.mapInArrow(places, "block int, spots binary").groupBy("block").applyInArrow(
-        fill, "block int, bytes binary"
+        pairs, first, place = np.unique(_unpacked(rows["pairs"], np.uint64), return_index=True, return_inverse=True)
+        counts = np.bincount(place, _unpacked(rows["counts"], np.uint32))
+        contexts, owner = np.unique(_unpacked(rows["contexts"], np.int64)[first], return_inverse=True)
+        levels = levels_of(counts)
+        found = {
+            "part": key[0].as_py(),
+            "n_contexts": len(contexts),
+            "contexts": contexts.tobytes(),
+            "stored": np.bincount(owner, rounded_counts(levels)).tobytes(),
+            "once": np.bincount(owner, counts == 1).astype(np.int32).tobytes(),
+            "bits": filled_bits(pairs, levels).tobytes(),
+        }
+        return pa.Table.from_pylist([found], schema=schema)
+
+    schema = pa.schema([("part", pa.int32()), ("n_contexts", pa.int64()), ("contexts", pa.binary()),
+                        ("stored", pa.binary()), ("once", pa.binary()), ("bits", pa.binary())])
+    counted = texts.select("text").mapInArrow(
+        lambda batches: _gathered(batches, keys, dealt), "part int, contexts binary, pairs binary, counts binary"
+    )
+    return counted.groupBy("part").applyInArrow(
+        fill, "part int, n_contexts long, contexts binary, stored binary, once binary, bits binary"
     )
-    bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in filled.toLocalIterator():
-        start = row["block"] * _BLOCK_BYTES
-        part = np.frombuffer(row["bytes"], dtype=np.uint8)[: len(bitmap) - start]
-        bitmap[start : start + len(part)] = part
-    return bitmap
 
 
-def _score_pass(batches, words, contexts, bitmap, room: float, which: int, slices: int) -> Iterator[pa.RecordBatch]:
-    """Scores as far as one slice of the filter gives them; slice 0 adds what needs no filter.
+def filter_bits(pairs: np.ndarray, level: int, bits: int | np.ndarray) -> Iterator[np.ndarray]:
+    """The places of (pair, level) in a filter of ``bits`` bits, one probe after another."""
+    with np.errstate(over="ignore"):
+        first = mix(pairs * np.uint64(MAX_LEVEL) + np.uint64(level))
+        step = mix(first) | np.uint64(1)
+        for k in range(PROBES):
+            yield (first + np.uint64(k) * step) % np.asarray(bits).astype(np.uint64)
+
+
+#: Sizes of filters are multiples of this, so that small ones are not crowded.
+_PIECE_BITS = 1 << 16
+
+
+def filled_bits(pairs: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The bytes of a filter that holds each pair up to its level."""
+    bits = np.zeros(_PIECE_BITS * (int(levels.sum()) * BITS_PER_ENTRY // _PIECE_BITS + 1), dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for places in filter_bits(pairs[levels >= level], level, len(bits)):
+            bits[places] = True
+    return np.packbits(bits, bitorder="little")
+
+
+class Slice:
+    """The filter and the context sums of the parts from ``start`` to before ``end``."""
+
+    def __init__(self, start: int, end: int, rows: pa.Table, busy: tuple[np.ndarray, ...]) -> None:
+        self.start, self.end = start, end
+        pieces = dict(zip(rows["part"].to_pylist(), rows["bits"].to_pylist()))
+        pieces = [pieces.get(part, bytes(8)) for part in range(start, end)]
+        sizes = np.array([len(piece) for piece in pieces]) * 8
+        self._sizes, self._opens = sizes, (np.cumsum(sizes) - sizes).astype(np.uint64)
+        self._bitmap = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        sums = [_unpacked(rows[name], kind) for name, kind in _SUMS]
+        own = _places(busy[0], sums[0]) < 0
+        sums = [np.concatenate([values[own], more]) for values, more in zip(sums, busy)]
+        order = np.argsort(sums[0])
+        self._contexts, self._stored, self._once = (values[order] for values in sums)
+
+    def sums(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``stored`` and ``rest`` of each context."""
+        if not len(self._contexts):
+            return np.zeros(len(contexts)), np.ones(len(contexts))
+        at = _places(self._contexts, contexts)
+        return np.where(at >= 0, self._stored[at], 0.0), np.where(at >= 0, self._once[at], 0) + 1.0
+
+    def levels(self, pairs: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The level of each pair, by probing for one level after another until a miss."""
+        levels = np.zeros(len(pairs), dtype=np.int64)
+        left = np.arange(len(pairs))
+        sizes, opens = self._sizes[part - self.start], self._opens[part - self.start]
+        for level in range(1, MAX_LEVEL):
+            if not len(left):
+                break
+            hit = np.ones(len(left), dtype=bool)
+            for places in filter_bits(pairs[left], level, sizes[left]):
+                row = places + opens[left]
+                hit &= (self._bitmap[row >> np.uint64(3)] >> (row & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            left = left[hit]
+            levels[left] = level
+        return levels
+
+
+_SUMS = (("contexts", np.int64), ("stored", np.float64), ("once", np.int32))
+
+
+def _busy_sums(model: DataFrame, busy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The busy contexts with their sums over all parts."""
+
+    def only(batches):
+        for batch in batches:
+            contexts, stored, once = (_unpacked(batch.column(name), kind) for name, kind in _SUMS)
+            at = _places(busy, contexts)
+            mine = at >= 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at[mine]), pa.array(stored[mine]), pa.array(once[mine].astype(np.int64))], names=["at", "stored", "once"]
+            )
+
+    stored, once = np.zeros(len(busy)), np.zeros(len(busy), dtype=np.int32)
+    if len(busy):
+        found = model.select("contexts", "stored", "once").mapInArrow(only, "at long, stored double, once long")
+        found = found.groupBy("at").agg(F.sum("stored").alias("stored"), F.sum("once").alias("once")).toArrow()
+        at = found["at"].to_numpy()
+        stored[at], once[at] = found["stored"].to_numpy(), found["once"].to_numpy()
+    return busy, stored, once
+
+
+def _slice_edges(model: DataFrame, parts: int, slice_bits: int) -> list[int]:
+    """The parts at which slices start, and the number of parts."""
+    sizes = {r["part"]: (8 * r["size"], r["n_contexts"]) for r in model.select("part", "n_contexts", F.length("bits").alias("size")).collect()}
+    edges, bits, contexts = [0], 0, 0
+    for part in range(parts):
+        more_bits, more_contexts = sizes.get(part, (64, 0))
+        if part > edges[-1] and (bits + more_bits > slice_bits or contexts + more_contexts > SLICE_CONTEXTS):
+            edges.append(part)
+            bits = contexts = 0
+        bits, contexts = bits + more_bits, contexts + more_contexts
+    return [*edges, parts]
+
+
+def _score_pass(batches, words: FrequentWords, parts: Parts, model: Slice, room: float) -> Iterator[pa.RecordBatch]:
+    """Scores of the tokens whose pairs belong to one slice.
 
     Yields doc_id, row_key and, per text, its tokens, the sum of the logarithms of
-    the shares of its frequent words, what contexts change in that sum, and the
-    words whose shares are still to be joined.
+    the shares of its frequent words, and what contexts change in that sum. Words
+    whose shares are still to be joined come with their count after their context
+    and its ``rest``.
     """
-    size = max(1, len(words.tokens))
-    stored, rest = contexts
-    own = np.log10((words.counts + SMOOTHING) / room) if len(words.tokens) else np.zeros(1)
-    end = words.numbers(np.array([_END]).view(np.int64))[0]
+    own = np.append(np.log10((words.counts + SMOOTHING) / room), 0.0)
     for batch in batches:
-        for part in text_slices(batch, "text"):
-            tokens, bounds = with_ends(part.column("text"))
-            numbers = words.numbers(tokens)
-            before = np.empty_like(numbers)
-            before[1:] = numbers[:-1]
-            before[bounds[:-1]] = end
-            gain = np.zeros(len(tokens))
-            mine = np.flatnonzero((before >= 0) & (numbers >= 0) & (before % slices == which))
-            context, word = before[mine], numbers[mine]
-            level = read_levels(bitmap, context * size + word)
-            value = np.where(level > 0, 2.0**level, 0.0) + rest[context] * 10.0 ** own[word]
-            gain[mine] = np.log10(value / (stored[context] + rest[context])) - own[word]
-            plain, lone = np.zeros(len(tokens)), np.zeros(0, dtype=np.int64)
-            if which == 0:
-                plain = np.where(numbers >= 0, own[numbers], 0.0)
-                lone = np.flatnonzero(numbers < 0)
-                context = before[lone]
-                back_off = np.log10(rest[context] / (stored[context] + rest[context]))
-                gain[lone] = np.where(context >= 0, back_off, 0.0)
-            rare = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(lone, bounds).astype(np.int32)), pa.array(tokens[lone])
-            )
+        for texts in text_slices(batch, "text"):
+            tokens, bounds = with_ends(texts.column("text"))
+            before = after_which(tokens, bounds)
+            pairs = pair_hashes(before, tokens)
+            part = parts.of(before, pairs)
+            mine = np.flatnonzero((part >= model.start) & (part < model.end))
+            number = words.numbers(tokens[mine])
+            stored, rest = model.sums(before[mine])
+            count = rounded_counts(model.levels(pairs[mine], part[mine]))
+            common, share = number >= 0, own[number]
+            plain, gain = np.zeros(len(tokens)), np.zeros(len(tokens))
+            plain[mine] = share * common
+            gain[mine] = np.where(common, np.log10(count + rest * 10.0**share) - share, 0.0) - np.log10(stored + rest)
+            lone = mine[~common]
+            edges = pa.array(np.searchsorted(lone, bounds).astype(np.int32))
+            rare = (tokens[lone], count[~common].astype(np.float32), rest[~common].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"),
-                    part.column("row_key"),
+                    texts.column("doc_id"),
+                    texts.column("row_key"),
                     pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(plain, bounds[:-1])),
                     pa.array(np.add.reduceat(gain, bounds[:-1])),
-                    rare,
+                    *(pa.ListArray.from_arrays(edges, pa.array(values)) for values in rare),
                 ],
-                names=["doc_id", "row_key", "n_tokens", "plain", "gain", "rare"],
+                names=["doc_id", "row_key", "n_tokens", "plain", "gain", "rare", "counts", "rests"],
             )
 
 
@@ -271,61 +372,60 @@ def score_texts(
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + SMOOTHING * (distinct + 1)
     frequent, least = frequent_words(counts, context_words)
-    size = max(1, len(frequent.tokens))
     words = context.broadcast(frequent)
 
-    levels = pair_levels(training, words).checkpoint()
-    before = F.expr(f"pair div {size}")
-    summed = levels.groupBy(before.cast("int").alias("word")).agg(
-        F.sum(F.when(F.col("level") > 0, F.pow(F.lit(2.0), "level")).otherwise(0.0)).alias("stored"),
-        F.sum(F.when(F.col("level") == 0, 1.0).otherwise(0.0)).alias("once"),
-        F.sum("level").alias("entries"),
-    ).toArrow()
-    sums = np.zeros((2, size))
-    sums[:, summed["word"].to_numpy()] = [summed["stored"].to_numpy(), summed["once"].to_numpy()]
-    sums[1] += 1
-    contexts = context.broadcast(sums)
-
-    bits_needed = int(np.sum(summed["entries"].to_numpy())) * BITS_PER_ENTRY
-    slices = max(1, math.ceil(bits_needed / slice_bits))
-    block = 8 * _BLOCK_BYTES
-    bits = block * max(1, math.ceil(bits_needed / slices / block))
+    # Small corpora get smaller parts, to occupy all workers.
+    parts = Parts(max(8, min(512, total >> 17), total // PART_TOKENS), frequent.tokens[frequent.counts > BUSY_TOKENS])
+    model = pair_model(training, parts).checkpoint()
+    busy = _busy_sums(model, parts.busy)
+    edges = _slice_edges(model, parts.count, slice_bits)
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     fields = [f"doc_id {documents.schema['doc_id'].dataType.simpleString()}", "row_key long", "n_tokens long",
-              "plain double", "gain double", "rare array<bigint>"]
-    scores = None
-    for which in range(slices):
-        bitmap = context.broadcast(build_filter(levels.where((F.col("level") > 0) & (before % slices == which)), bits))
-
-        def score(batches, bitmap=bitmap, which=which):
-            return _score_pass(batches, words.value, contexts.value, bitmap.value, room, which, slices)
-
-        found = keyed.mapInArrow(score, ", ".join(fields))
-        if scores is None:
-            scores = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-        else:
-            more = found.groupBy("row_key").agg(F.first("gain").alias("more"))
-            scores = scores.join(more, "row_key").withColumn("gain", F.col("gain") + F.col("more")).drop("more").checkpoint()
-        bitmap.destroy()
-    return _with_rare_words(scores, counts.where(F.col("n") < least), total, room)
-
-
-def _with_rare_words(scores: DataFrame, counts: DataFrame, total: int, room: float) -> DataFrame:
-    """Add the shares of the words that were too rare to be broadcast."""
+              "plain double", "gain double", "rare array<bigint>", "counts array<float>", "rests array<int>"]
+    passes = []
+    for start, end in zip(edges, edges[1:]):
+        rows = model.where(F.col("part").between(start, end - 1)).toArrow()
+        piece = context.broadcast(Slice(start, end, rows, busy))
+
+        def score(batches, piece=piece):
+            return _score_pass(batches, words.value, parts, piece.value, room)
+
+        passes.append(keyed.mapInArrow(score, ", ".join(fields)).checkpoint())
+        piece.destroy()
+    return _summed(passes, counts.where(F.col("n") < least), total, room)
+
+
+def _summed(passes: list[DataFrame], counts: DataFrame, total: int, room: float) -> DataFrame:
+    """Add up the passes, with the shares of the words that were too rare to be broadcast."""
+    every = reduce(DataFrame.unionAll, [found.drop("doc_id", "n_tokens") for found in passes])
+    share = (F.coalesce("n", F.lit(0)) + SMOOTHING) / room
     rare = (
-        scores.select("row", F.explode("rare").alias("token"))
+        every.select("row_key", F.inline(F.arrays_zip("rare", "counts", "rests")))
+        .toDF("row_key", "token", "count", "rest")
         .join(counts, "token", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / room)).alias("shares"), F.count("n").alias("met"))
+        .groupBy("row_key")
+        .agg(
+            F.sum(F.log10(share)).alias("shares"),
+            F.sum(F.log10(F.col("count") + F.col("rest") * share)).alias("after"),
+            F.count_if(F.col("n").isNull()).alias("unmet"),
+        )
+    )
+    sums = every.groupBy("row_key").agg(F.sum("plain").alias("plain"), F.sum("gain").alias("gain"), F.count("*").alias("rows"))
+    # Rows that repeat id and text have one key, and each adds the same to its sums.
+    copies = F.col("rows") / len(passes)
+    figures = sums.join(rare, "row_key", "left").select(
+        "row_key",
+        (F.coalesce("unmet", F.lit(0)) / copies).cast("long").alias("unmet"),
+        ((F.col("plain") + F.coalesce("shares", F.lit(0.0))) / copies).alias("base_score"),
+        ((F.col("plain") + F.col("gain") + F.coalesce("after", F.lit(0.0))) / copies).alias("score"),
     )
-    base = F.col("plain") + F.coalesce("shares", F.lit(0.0))
-    return scores.join(rare, "row", "left").select(
+    return passes[0].select("doc_id", "row_key", "n_tokens").join(figures, "row_key").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("met", F.lit(0))).alias("n_known"),
+        (F.col("n_tokens") - F.col("unmet")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        "base_score",
+        "score",
     )
 
 
