@@ -1,9 +1,9 @@
 """Language-model scores from quantised n-gram counts in a Bloom filter.
 
-Counts of word pairs are rounded down to powers of two, and a pair with level q
-is put into the filter q times, as (pair, 1) to (pair, q). A pair's count is
-read back by probing (pair, 1), (pair, 2) and so on up to the first miss. Pairs
-seen once have level 0 and take no room.
+Counts of word pairs are rounded down to powers of two. A pair whose count is
+rounded to 2^(q-1) has level q and is put into the filter q times, as (pair, 1)
+to (pair, q); a pair seen once takes one entry. A pair's count is read back by
+probing (pair, 1), (pair, 2) and so on up to the first miss.
 
 All pairs are counted, whatever their words. They are dealt by hash to parts of
 a bounded size, and each part makes its own piece of the filter and the sums of
@@ -151,13 +151,13 @@ class Parts:
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
-    """The rounded logarithm of each count."""
-    return np.frexp(counts)[1] - 1
+    """One more than the rounded logarithm of each count."""
+    return np.frexp(counts)[1]
 
 
 def rounded_counts(levels: np.ndarray) -> np.ndarray:
-    """The counts that levels stand for."""
-    return np.where(levels > 0, 2.0**levels, 0.0)
+    """The counts that levels stand for; level 0 is a pair never seen."""
+    return np.where(levels > 0, 2.0 ** (levels - 1), 0.0)
 
 
 def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
