@@ -7,8 +7,10 @@ it the token count of every prefix. The counts then answer how many tokens a
 text has, and where it must be cut to fit a budget, without encoding it again.
 
 The tokenizer file's own normaliser and pre-tokeniser cut a text into words, so
-that totals equal those of the library without special tokens. Counts of
-prefixes refer to the normalised text. Null counts as an empty text (0 tokens).
+that totals equal those of the library. As there, each of the file's added tokens,
+such as an end-of-text mark, is one token wherever a text holds it: texts are cut
+at these first, and the rest applies to the parts between. Counts of prefixes refer
+to the normalised text. Null counts as an empty text (0 tokens).
 """
 
 from __future__ import annotations
@@ -41,9 +43,15 @@ class PrefixCounter:
     """Token counts of words and of all their prefixes under one BPE vocabulary."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        model = json.loads(tokenizer.to_str())["model"]
+        file = json.loads(tokenizer.to_str())
+        model = file["model"]
         if model["type"] != "BPE" or model.get("ignore_merges") or model.get("continuing_subword_prefix"):
             raise ValueError("a plain BPE vocabulary is needed")
+        if any(token[flag] for token in file["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError("added tokens must be matched as they stand")
+        # The longest first: where two begin at one place, the longer one counts.
+        self._added = sorted((token["content"] for token in file["added_tokens"]), key=len, reverse=True)
+        self._cut = regex.compile("(" + "|".join(map(regex.escape, self._added)) + ")").split
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._end = model.get("end_of_word_suffix") or ""
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
@@ -164,8 +172,16 @@ class PrefixCounter:
         count = self._plain_words[text] = sum(map(self.word, pieces))
         return count
 
+    def _parts(self, text: str) -> list[str]:
+        """Ordinary text and added tokens in turn; the first and the last part are ordinary."""
+        return self._cut(text) if any(token in text for token in self._added) else [text]
+
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
+        parts = self._parts(text)
+        return sum(map(self._ordinary_count, parts[::2])) + len(parts) // 2
+
+    def _ordinary_count(self, text: str) -> int:
         if self._split and _PLAIN.fullmatch(text):
             known = self._plain_words.get
             return sum([known(piece) or self._plain_word(piece) for piece in self._split(text.lower())])
@@ -173,6 +189,15 @@ class PrefixCounter:
 
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of every prefix of the normalised text, by its length in characters from 0 on."""
+        *parts, last = self._parts(text)
+        counts, total = [], 0
+        for part, added in zip(parts[::2], parts[1::2]):
+            # Up to its last character, an added token is ordinary text.
+            counts += [total + n for n in self._ordinary_prefix_counts(part + added)[:-1]]
+            total += self._ordinary_count(part) + 1
+        return counts + [total + n for n in self._ordinary_prefix_counts(last)]
+
+    def _ordinary_prefix_counts(self, text: str) -> list[int]:
         plain, pieces = self.pieces(text)
         counts, total = [0], 0
         for piece, (start, end) in pieces:
@@ -186,6 +211,17 @@ class PrefixCounter:
 
     def fitting_prefix(self, text: str, budget: int) -> str:
         """The longest word-aligned start of the normalised text, then as much of the next word as fits."""
+        parts, start = self._parts(text), ""
+        for place, part in enumerate(parts):
+            added = place % 2 == 1
+            tokens = 1 if added else self._ordinary_count(part)
+            if tokens > budget:
+                return start if added else start + self._ordinary_fitting_prefix(part, budget)
+            start += part if added else self.pieces(part)[0]
+            budget -= tokens
+        return start
+
+    def _ordinary_fitting_prefix(self, text: str, budget: int) -> str:
         plain, pieces = self.pieces(text)
         total = 0
         for piece, (start, end) in pieces:
