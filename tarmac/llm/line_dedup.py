@@ -1,9 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edited word.
 
-A line goes when an earlier line holds the same words, or, for lines of at least
-``NEAR_WORDS`` words, when the two differ by one word replaced, added or left out.
-Earlier means a smaller document id, then a smaller line number. Lines with fewer
-than ``MIN_WORDS`` words always stay.
+A line goes when an earlier line holds the same words, or when the two differ by one
+word replaced, added or left out. Earlier means a smaller document id, then a smaller
+line number. Lines with fewer than ``MIN_WORDS`` words always stay.
 
 Lines within one edit of each other become equal when the edited word is deleted, so
 every line yields a hashed key for each word it could lose, and equal keys meet. A
@@ -29,7 +28,6 @@ from tarmac.session import checkpoint_root
 from tarmac.sources.tables import table_path
 
 MIN_WORDS = 5
-NEAR_WORDS = 10
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Place of the missing word in the key of a whole line.
@@ -90,11 +88,11 @@ def _lists(values: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
 
 
 def _listed_lines(batches):
-    """Per text: the numbers and hashes of its lines, and the halves of the longer ones."""
+    """Per text: the numbers and hashes of its lines, and the halves of these lines."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             lines = Lines(part.column("text"))
-            long, near = lines.count >= MIN_WORDS, lines.count >= NEAR_WORDS
+            long = lines.count >= MIN_WORDS
             words = lines.run(lines.first, lines.last).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -102,10 +100,9 @@ def _listed_lines(batches):
                     part.column("row_key"),
                     _lists(lines.number[long].astype(np.int32), lines.owner[long], len(part)),
                     _lists(words[long], lines.owner[long], len(part)),
-                    _lists(words[near], lines.owner[near], len(part)),
-                    _lists(_halves(lines)[near].ravel(), np.repeat(lines.owner[near], 4), len(part)),
+                    _lists(_halves(lines)[long].ravel(), np.repeat(lines.owner[long], 4), len(part)),
                 ],
-                names=["doc_id", "row_key", "numbers", "lines", "near_lines", "halves"],
+                names=["doc_id", "row_key", "numbers", "lines", "halves"],
             )
 
 
@@ -143,7 +140,7 @@ def _meet(texts: DataFrame, lines: DataFrame, numbers: str, how: str) -> DataFra
 
 def _near_lines(keyed: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines within one edit of an earlier line: (words)."""
-    pairs = F.arrays_zip(F.flatten(F.transform("near_lines", lambda w: F.array_repeat(w, 4))).alias("words"), F.col("halves").alias("half"))
+    pairs = F.arrays_zip(F.flatten(F.transform("lines", lambda w: F.array_repeat(w, 4))).alias("words"), F.col("halves").alias("half"))
     halves = lines.select(F.inline(pairs)).toDF("words", "half")
     shared = halves.groupBy("half").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low != high")
     hopeful = halves.join(shared.select("half"), "half", "left_semi").select("words").distinct()
@@ -172,7 +169,7 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     id_type = keyed.schema["doc_id"].dataType.simpleString()
     lines = keyed.mapInArrow(
         _listed_lines,
-        f"doc_id {id_type}, row_key long, numbers array<int>, lines array<bigint>, near_lines array<bigint>, halves array<bigint>",
+        f"doc_id {id_type}, row_key long, numbers array<int>, lines array<bigint>, halves array<bigint>",
     ).checkpoint()
     each = lines.select("doc_id", "row_key", F.inline(F.arrays_zip(F.col("numbers").alias("line"), F.col("lines").alias("words"))))
     each = each.toDF("doc_id", "row_key", "line", "words")

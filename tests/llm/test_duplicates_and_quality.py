@@ -99,8 +99,8 @@ def test_lines_within_one_edit_of_an_earlier_line_go(spark):
     kept = line_dedup.without_repeated_lines(documents)
     assert kept.columns == documents.columns
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {
-        1: "a b c d e f g h i j\nx y", 2: "", 3: "b c d e f g h i j\nq w e r t\nx y", 4: None, 5: "",
-        6: "q w e r u", 7: "\nzz", 8: "a b c d e f g Y Z j",
+        1: "a b c d e f g h i j\nx y", 2: "", 3: "q w e r t\nx y", 4: None, 5: "",
+        6: "", 7: "\nzz", 8: "a b c d e f g Y Z j",
     }
 
 
