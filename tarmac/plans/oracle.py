@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the exact jobs return.
 
-The tables are expected as views named ``flights``, ``airlines``, ``airports``
-and ``flight_schedule``. The SQL is an independent statement of each result,
+The tables are expected as views named ``flights``, ``airlines``, ``airports``,
+``flight_schedule`` and ``aircraft_legs``. The SQL is an independent statement of each result,
 used by the tests to check the Spark jobs; it is built once, at import, from
 the declared schemas.
 """
@@ -292,6 +292,37 @@ fcut AS (SELECT coalesce(quantile_cont(flights, 0.75), 0) AS cutoff FROM frc)"""
 
 _MODELING_FEATURE_COLS = _FLIGHT_COLS + _DERIVED + ["IS_BUSY_ROUTE"]
 
+_LAST_DELAY = """
+WITH legs AS (
+    SELECT LEG_ID, ORIGIN_AIRPORT, DEPARTURE_UTC, (epoch_us(DEPARTURE_UTC) - epoch_us(SCHEDULED_DEPARTURE_UTC)) / 6e7 AS delay
+    FROM aircraft_legs WHERE DEPARTURE_UTC IS NOT NULL
+), most AS (
+    SELECT * FROM legs
+    QUALIFY row_number() OVER (PARTITION BY ORIGIN_AIRPORT, DEPARTURE_UTC ORDER BY delay DESC, LEG_ID) = 1
+)
+SELECT legs.LEG_ID, most.LEG_ID AS last_leg_id, most.delay AS last_delay_minutes,
+    (epoch_us(legs.DEPARTURE_UTC) - epoch_us(most.DEPARTURE_UTC)) / 6e7 AS minutes_ago
+FROM legs ASOF LEFT JOIN most ON legs.ORIGIN_AIRPORT = most.ORIGIN_AIRPORT AND legs.DEPARTURE_UTC > most.DEPARTURE_UTC
+"""
+
+# Every arrival is tried as the busiest moment: how many stays hold it?
+_PARKING = """
+WITH once AS (
+    SELECT * EXCLUDE (LEG_ID), min(LEG_ID) AS LEG_ID FROM aircraft_legs
+    WHERE TAIL_NUMBER IS NOT NULL AND DEPARTURE_UTC IS NOT NULL AND ARRIVAL_UTC IS NOT NULL GROUP BY ALL
+), followed AS (
+    SELECT DESTINATION_AIRPORT AS AIRPORT, ARRIVAL_UTC AS since, lead(ORIGIN_AIRPORT) OVER w AS origin, lead(DEPARTURE_UTC) OVER w AS until
+    FROM once WINDOW w AS (PARTITION BY TAIL_NUMBER ORDER BY DEPARTURE_UTC, LEG_ID)
+), stays AS (SELECT * FROM followed WHERE origin = AIRPORT AND until > since
+), parked AS (
+    SELECT a.AIRPORT, a.since, count(*) AS n FROM (SELECT DISTINCT AIRPORT, since FROM stays) a
+    JOIN stays b ON a.AIRPORT = b.AIRPORT AND b.since <= a.since AND a.since < b.until GROUP BY ALL
+)
+SELECT AIRPORT, (SELECT count(*) FROM stays WHERE stays.AIRPORT = parked.AIRPORT) AS stays, max(n) AS peak_aircraft,
+    arg_min(since, (-n, since)) AS peak_start
+FROM parked GROUP BY AIRPORT
+"""
+
 ORACLE_QUERIES: dict[str, str] = {
     "scan_airlines": BASE_CTES + "SELECT * FROM al",
     "scan_airports": BASE_CTES + "SELECT * FROM ap",
@@ -370,6 +401,8 @@ SELECT m.ROUTE, MONTH, flights, delayed_rate, route_delayed_rate, delayed_rate -
     "silhouette": _SILHOUETTE,
     "cluster_profiles": _PROFILES,
     "schedule_features": _SCHEDULE,
+    "airport_delay_at_departure": _LAST_DELAY,
+    "peak_parking_demand": _PARKING,
     "streaming_airline_delay_summary": BASE_CTES + "SELECT AIRLINE, count(*) AS flights, avg(ARRIVAL_DELAY) AS avg_arrival_delay, avg(CASE WHEN ARRIVAL_DELAY > 15 THEN 1 ELSE 0 END) AS delayed_rate FROM fl WHERE coalesce(CANCELLED, 0) = 0 AND coalesce(DIVERTED, 0) = 0 AND ARRIVAL_DELAY IS NOT NULL GROUP BY AIRLINE",
     "streaming_cancellation_counts": BASE_CTES + "SELECT CANCELLATION_REASON AS reason, count(*) AS flights FROM fl WHERE CANCELLED = 1 GROUP BY CANCELLATION_REASON",
     "streaming_delay_rate_by_month": BASE_CTES + "SELECT MONTH, count(*) AS flights, avg(IS_DELAYED) AS delayed_rate FROM modeling GROUP BY MONTH ORDER BY MONTH",

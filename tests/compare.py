@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flights", "airlines", "airports", "flight_schedule"]
+TABLES = ["flights", "airlines", "airports", "flight_schedule", "aircraft_legs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import clustering, reports, streams, study, training
+from tarmac.plans import clustering, reports, streams, study, traffic, training
 from tarmac.plans.oracle import ORACLE_QUERIES
 from tests.compare import duck, mismatch
 
@@ -62,6 +62,8 @@ JOBS = {
     "silhouette": clustering.stand_in_silhouette,
     "cluster_profiles": clustering.stand_in_profiles,
     "schedule_features": training.schedule_feature_rows,
+    "airport_delay_at_departure": traffic.airport_delay_at_departure,
+    "peak_parking_demand": traffic.peak_parking_demand,
     "streaming_airline_delay_summary": streams.airline_delays,
     "streaming_cancellation_counts": streams.cancellations,
     "streaming_delay_rate_by_month": streams.monthly_delays,
