@@ -30,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters encoded in one call.
 PIECE_CHARS = 50_000
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: White space as the split pattern sees it, and long runs of it.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_GAP = re.compile(f"(?<!{_SPACE}){_SPACE}{{1000,}}")
 
 
 @lru_cache(maxsize=4)
@@ -54,19 +57,27 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def text_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The token ids of a text of any length."""
+    ids, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        for piece in safe_pieces(text[start : gap.start()]):
+            ids += encoding.encode_ordinary(piece)
+        ids += encoding._encode_single_piece(text[gap.start() : end])
+        start = end
+    for piece in safe_pieces(text[start:]):
+        ids += encoding.encode_ordinary(piece)
+    return ids
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """Token ids of each text, as an array of integers."""
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_file)
-        return pa.array(
-            [
-                [token for piece in safe_pieces(value.as_py() or "") for token in encoding.encode_ordinary(piece)]
-                for value in texts
-            ],
-            type=pa.list_(pa.int32()),
-        )
+        return pa.array([text_ids(encoding, value.as_py() or "") for value in texts], type=pa.list_(pa.int32()))
 
     return token_ids(text)
 
@@ -83,7 +94,10 @@ def decode(ids: Column, rank_file: str) -> Column:
 
 
 def encoded_documents(documents: DataFrame, rank_file: str) -> DataFrame:
-    """The documents with token_ids, and ``intact``: whether the ids decode to the very same text."""
+    """The documents with token_ids, and ``intact``: whether the ids decode to the very same text.
+
+    They replace input columns of these names.
+    """
     names = [name for name in documents.columns if name not in ("token_ids", "intact")]
     encoded = documents.select(*[F.col(f"`{n}`") for n in names], encode(F.col("text"), rank_file).alias("token_ids"))
     same = decode(F.col("token_ids"), rank_file) == F.coalesce("text", F.lit("")).cast("binary")
