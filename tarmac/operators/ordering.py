@@ -26,15 +26,16 @@ def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
 
 
-def _order_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
-    return [F.col(f"`{c}`").desc_nulls_last() if desc else F.col(f"`{c}`").asc_nulls_last() for c, desc in order]
+def _order_exprs(order: Sequence[tuple[str, bool]], nulls_first: bool = False) -> list[Column]:
+    up, down = ("asc_nulls_first", "desc_nulls_first") if nulls_first else ("asc_nulls_last", "desc_nulls_last")
+    return [getattr(F.col(f"`{c}`"), down if descending else up)() for c, descending in order]
 
 
 def global_position(
-    df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "rank", dtype: str = "int"
+    df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "rank", dtype: str = "int", nulls_first: bool = False
 ) -> DataFrame:
     """Add a 1-based position by ``order`` (a list of (column, descending))."""
-    keys = _order_exprs(order)
+    keys = _order_exprs(order, nulls_first)
     ranged = _in_ranges(df, keys)
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n")).select(

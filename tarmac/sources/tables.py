@@ -125,7 +125,8 @@ def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
 
     An approximate quantile of RECORD_ID gives a cutoff whose rank is at least n.
     Only rows up to that cutoff, about n of them, are numbered in order, by ranges
-    that run side by side.
+    that run side by side. Rows that share a RECORD_ID follow each other by the other
+    columns, nulls first.
     """
     if n is None or n <= 0:
         return flights
@@ -140,12 +141,13 @@ def scan_first_n(flights: DataFrame, n: int = DEFAULT_ROW_LIMIT) -> DataFrame:
         if narrowed.count() >= n:
             first = narrowed
     order = [(RECORD_KEY, False)] + [(c, False) for c in flights.columns if c != RECORD_KEY]
-    return global_position(first, order, "__position", "bigint").where(F.col("__position") <= int(n)).drop("__position")
+    numbered = global_position(first, order, "__position", "bigint", nulls_first=True)
+    return numbered.where(F.col("__position") <= int(n)).drop("__position")
 
 
 def export_order(df: DataFrame) -> list:
-    """RECORD_ID first; the other columns only settle ties between rows that share it."""
-    return [F.col(RECORD_KEY).asc_nulls_last()] + [F.col(f"`{c}`").asc_nulls_last() for c in df.columns if c != RECORD_KEY]
+    """RECORD_ID first; the other columns only settle ties between rows that share it, nulls first."""
+    return [F.col(RECORD_KEY).asc_nulls_first()] + [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c != RECORD_KEY]
 
 
 @dataclass

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.sources.tables import export_order, read_flights, scan_first_n
 
@@ -15,8 +16,22 @@ def test_first_n_matches_an_ordered_limit(spark, data_root, folder, n):
 
 
 def test_nan_becomes_null_and_codes_stay_text(spark, small_dir):
-    from pyspark.sql import functions as F
-
     flights = read_flights(spark, f"{small_dir}/flights.parquet")
     assert flights.where(F.isnan("ARRIVAL_DELAY") | F.isnan("DEPARTURE_DELAY")).count() == 0
     assert dict(flights.dtypes)["ORIGIN_AIRPORT"] == "string"
+
+
+def test_flights_of_one_record_follow_nulls_first(spark):
+    from tarmac.operators.summaries import table_preview
+    from tarmac.schemas import FLIGHTS_SCHEMA
+
+    # (RECORD_ID, YEAR, AIRLINE) of rows made up for the test; the other columns are null.
+    rows = [(2, 2023, "b"), (1, 2023, "B"), (1, 2023, None), (1, None, "z"), (1, 2023, "A"), (1, 2023, "a"), (2, None, None)]
+    flights = spark.createDataFrame(rows, "RECORD_ID long, YEAR long, AIRLINE string").select(
+        *[f.name if f.name in ("RECORD_ID", "YEAR", "AIRLINE") else F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHTS_SCHEMA]
+    )
+    ordered = [(1, None, "z"), (1, 2023, None), (1, 2023, "A"), (1, 2023, "B"), (1, 2023, "a"), (2, None, None), (2, 2023, "b")]
+    wanted = ["RECORD_ID", "YEAR", "AIRLINE"]
+    for n in (1, 2, 4, 6):
+        assert {tuple(r) for r in scan_first_n(flights, n).select(wanted).collect()} == set(ordered[:n])
+        assert [tuple(r) for r in table_preview(flights, n).select(wanted).collect()] == ordered[:n]
