@@ -55,6 +55,12 @@ def clock_minutes(c: Column | str) -> Column:
     return F.when(valid, (hour * 60 + minute).cast("double"))
 
 
+def flight_date() -> Column:
+    """The date of YEAR, MONTH and DAY; null if there is no such date."""
+    year, month, day = (F.col(c).try_cast("int") for c in ("YEAR", "MONTH", "DAY"))
+    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
 def departure_period(minutes: Column | str) -> Column:
     """Part of day of a departure given in minutes after midnight."""
     m = _col(minutes).try_cast("bigint")

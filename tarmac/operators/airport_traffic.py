@@ -1,13 +1,18 @@
-"""What is going on at an airport at a moment: the delay last seen there, and the aircraft parked."""
+"""What is going on at an airport at a moment: delay last seen there, recent departures, and the aircraft parked."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import clock_minutes, flight_date
 from tarmac.operators.legs import logged_once, minutes_between, with_neighbour
+from tarmac.schemas import RECORD_KEY
 from tarmac.session import checkpoint_root
 
+MINUTE = 60_000_000
+CONGESTION_MINUTES = 180
+
 
 def delay_at_departure(legs: DataFrame) -> DataFrame:
     """For each leg that left, the latest earlier departure from its airport, its delay and how long ago it was.
@@ -81,3 +86,37 @@ def peak_parking(stays: DataFrame) -> DataFrame:
         F.max("peak").alias("peak_aircraft"),
         F.min_by("peak_start", F.struct(-F.col("peak"), "peak_start")).alias("peak_start"),
     )
+
+
+def congestion(modeling: DataFrame, flights: DataFrame, minutes: int = CONGESTION_MINUTES) -> DataFrame:
+    """For each modeling row, the flights that left its origin in the minutes before its planned departure.
+
+    Gives their number and mean departure delay. A flight leaves its delay after the
+    planned time, or as planned if it is early. Departures are summed per airport and
+    moment. The time of an airport is cut into spans as long as the frame, and each span
+    also gets the departures of the one before, so that every frame lies in one span.
+    """
+    checkpoint_root(modeling.sparkSession)
+    width = minutes * MINUTE
+    day = F.datediff(flight_date(), F.lit("1970-01-01").cast("date")).cast("long")
+    planned = ((day * 1440 + clock_minutes("SCHEDULED_DEPARTURE")) * MINUTE).cast("long")
+    delay = F.nanvl("DEPARTURE_DELAY", F.lit(None).cast("double"))
+    left = (planned + F.round(F.greatest(delay, F.lit(0.0)) * MINUTE)).cast("long")
+    departures = flights.select("ORIGIN_AIRPORT", left.alias("moment"), delay.alias("delay")).dropna().groupBy(
+        "ORIGIN_AIRPORT", "moment"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("delay").alias("delay"))
+    span = F.floor(F.col("moment") / width)
+    spread = departures.select("*", F.explode(F.array(span, span + 1)).alias("span"))
+    rows = modeling.select(RECORD_KEY, "ORIGIN_AIRPORT", planned.alias("moment"))
+    asked = rows.dropna().select("ORIGIN_AIRPORT", "moment").distinct().select(
+        "*", F.lit(None).cast("long").alias("n"), F.lit(None).cast("double").alias("delay"), span.alias("span")
+    )
+    frame = Window.partitionBy("ORIGIN_AIRPORT", "span").orderBy("moment").rangeBetween(-width, -1)
+    found = spread.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).select(
+        "ORIGIN_AIRPORT", "moment", "asked", F.sum("n").over(frame).alias("departures"), F.sum("delay").over(frame).alias("delays")
+    ).where("asked")
+    return rows.join(found, ["ORIGIN_AIRPORT", "moment"], "left").select(
+        RECORD_KEY,
+        F.coalesce("departures", F.lit(0)).alias("departures"),
+        (F.col("delays") / F.col("departures")).alias("avg_departure_delay"),
+    )

@@ -323,6 +323,31 @@ SELECT AIRPORT, (SELECT count(*) FROM stays WHERE stays.AIRPORT = parked.AIRPORT
 FROM parked GROUP BY AIRPORT
 """
 
+_CUBE = BASE_CTES + """
+SELECT CASE WHEN grouping(AIRLINE, ORIGIN_STATE, ORIGIN_AIRPORT, MONTH) = 15 THEN 'total' ELSE concat_ws('+',
+        CASE WHEN grouping(AIRLINE) = 0 THEN 'AIRLINE' END, CASE WHEN grouping(ORIGIN_STATE) = 0 THEN 'ORIGIN_STATE' END,
+        CASE WHEN grouping(ORIGIN_AIRPORT) = 0 THEN 'ORIGIN_AIRPORT' END, CASE WHEN grouping(MONTH) = 0 THEN 'MONTH' END
+    ) END AS level, AIRLINE, ORIGIN_STATE, ORIGIN_AIRPORT, MONTH, count(*) AS flights,
+    count(DISTINCT TAIL_NUMBER) AS aircraft, avg(IS_DELAYED) AS delayed_rate, avg(ARRIVAL_DELAY) AS avg_arrival_delay
+FROM modeling GROUP BY GROUPING SETS (
+    (), (AIRLINE), (MONTH), (AIRLINE, MONTH),
+    (ORIGIN_STATE), (AIRLINE, ORIGIN_STATE), (ORIGIN_STATE, MONTH), (AIRLINE, ORIGIN_STATE, MONTH),
+    (ORIGIN_STATE, ORIGIN_AIRPORT), (AIRLINE, ORIGIN_STATE, ORIGIN_AIRPORT),
+    (ORIGIN_STATE, ORIGIN_AIRPORT, MONTH), (AIRLINE, ORIGIN_STATE, ORIGIN_AIRPORT, MONTH)
+)"""
+
+_PLANNED = "epoch(try_cast(printf('%04d-%02d-%02d', YEAR, MONTH, DAY) AS DATE)) / 60 + SCHEDULED_DEPARTURE_MINUTES"
+_CONGESTION = BASE_CTES + f""",
+planned AS (SELECT RECORD_ID, ORIGIN_AIRPORT, {_PLANNED} AS t FROM modeling),
+gone AS (SELECT ORIGIN_AIRPORT, DEPARTURE_DELAY, {_PLANNED} + greatest(DEPARTURE_DELAY, 0) AS t FROM ({_row_features('fl')}) WHERE DEPARTURE_DELAY IS NOT NULL),
+counted AS (
+    SELECT a.ORIGIN_AIRPORT, a.t, count(*) AS n, avg(DEPARTURE_DELAY) AS delay
+    FROM (SELECT DISTINCT ORIGIN_AIRPORT, t FROM planned) a
+    JOIN gone ON a.ORIGIN_AIRPORT = gone.ORIGIN_AIRPORT AND gone.t >= a.t - 180 AND gone.t < a.t GROUP BY ALL
+)
+SELECT RECORD_ID, coalesce(n, 0) AS departures, delay AS avg_departure_delay FROM planned LEFT JOIN counted USING (ORIGIN_AIRPORT, t)
+"""
+
 ORACLE_QUERIES: dict[str, str] = {
     "scan_airlines": BASE_CTES + "SELECT * FROM al",
     "scan_airports": BASE_CTES + "SELECT * FROM ap",
@@ -403,6 +428,8 @@ SELECT m.ROUTE, MONTH, flights, delayed_rate, route_delayed_rate, delayed_rate -
     "schedule_features": _SCHEDULE,
     "airport_delay_at_departure": _LAST_DELAY,
     "peak_parking_demand": _PARKING,
+    "airport_congestion_features": _CONGESTION,
+    "delay_cube": _CUBE,
     "streaming_airline_delay_summary": BASE_CTES + "SELECT AIRLINE, count(*) AS flights, avg(ARRIVAL_DELAY) AS avg_arrival_delay, avg(CASE WHEN ARRIVAL_DELAY > 15 THEN 1 ELSE 0 END) AS delayed_rate FROM fl WHERE coalesce(CANCELLED, 0) = 0 AND coalesce(DIVERTED, 0) = 0 AND ARRIVAL_DELAY IS NOT NULL GROUP BY AIRLINE",
     "streaming_cancellation_counts": BASE_CTES + "SELECT CANCELLATION_REASON AS reason, count(*) AS flights FROM fl WHERE CANCELLED = 1 GROUP BY CANCELLATION_REASON",
     "streaming_delay_rate_by_month": BASE_CTES + "SELECT MONTH, count(*) AS flights, avg(IS_DELAYED) AS delayed_rate FROM modeling GROUP BY MONTH ORDER BY MONTH",

@@ -64,6 +64,8 @@ JOBS = {
     "schedule_features": training.schedule_feature_rows,
     "airport_delay_at_departure": traffic.airport_delay_at_departure,
     "peak_parking_demand": traffic.peak_parking_demand,
+    "airport_congestion_features": traffic.airport_congestion_features,
+    "delay_cube": traffic.delay_cube,
     "streaming_airline_delay_summary": streams.airline_delays,
     "streaming_cancellation_counts": streams.cancellations,
     "streaming_delay_rate_by_month": streams.monthly_delays,
