@@ -2,8 +2,8 @@
 
 Assignments to password-like names, access identifiers and long hexadecimal strings
 are reported as they are. A bare key of forty characters counts only near an access
-identifier, and an endpoint only near both an identifier and a secret. Near means
-within ``SCOPE`` characters. The parts are joined by the blocks of the text that
+identifier, and an endpoint only near both an identifier and a secret that itself has an
+identifier nearby. Near means within ``SCOPE`` characters. The parts are joined by the blocks of the text that
 their scopes touch, so a text with many parts is spread over many keys.
 
 Null counts as an empty text. Positions are code points, ends exclusive.
@@ -67,26 +67,29 @@ def _blocks(start: Column, end: Column, width: int) -> Column:
     return F.explode(F.sequence(F.floor(start / width), F.floor(end / width))).alias("block")
 
 
+def _met(seekers: DataFrame, partners: DataFrame, scope: int) -> DataFrame:
+    """Each seeker, as (row, part), with the kinds of the partners in its scope.
+
+    Partners lie in every block they touch, seekers look into those that their scope touches.
+    """
+    span = F.struct("kind", "start", "end")
+    wide = seekers.select("row", span.alias("part"), _blocks(F.greatest(F.col("start") - scope, F.lit(0)), F.col("end") + scope, scope))
+    near = partners.select("row", span.alias("near"), _blocks(F.col("start"), F.col("end"), scope))
+    close = (F.col("near.start") <= F.col("part.end") + scope) & (F.col("near.end") >= F.col("part.start") - scope)
+    return wide.join(near, ["row", "block"]).where(close).groupBy("row", "part").agg(F.collect_set("near.kind").alias("kinds"))
+
+
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts that have their complements in scope: (row, kind, start, end).
 
-    ``parts`` has one row per part. Each part lies in every block it touches; a weak
-    part also looks into those that its scope touches.
+    ``parts`` has one row per part. Secrets are linked to identifiers first, then endpoints
+    to identifiers and the secrets so linked.
     """
-    span = F.struct("kind", "start", "end")
-    seekers = parts.where(F.col("kind") >= STRONG).select(
-        "row", span.alias("weak"),
-        _blocks(F.greatest(F.col("start") - scope, F.lit(0)), F.col("end") + scope, scope),
-    )
-    partners = parts.where("kind != 4").select("row", span.alias("near"), _blocks(F.col("start"), F.col("end"), scope))
-    close = (F.col("near.start") <= F.col("weak.end") + scope) & (F.col("near.end") >= F.col("weak.start") - scope)
-    met = seekers.join(partners, ["row", "block"]).where(close & (F.col("near.start") != F.col("weak.start")))
-    sides = met.groupBy("row", "weak").agg(
-        F.max((F.col("near.kind") == 1).cast("int")).alias("identifier"),
-        F.max(F.col("near.kind").isin(0, 2, 3).cast("int")).alias("secret"),
-    )
-    complete = (F.col("identifier") == 1) & ((F.col("weak.kind") == 3) | (F.col("secret") == 1))
-    return sides.where(complete).select("row", "weak.*")
+    identifiers = parts.where("kind = 1")
+    secrets = _met(parts.where("kind IN (0, 2, 3)"), identifiers, scope).select("row", "part.*")
+    endpoints = _met(parts.where("kind = 4"), identifiers.unionAll(secrets.select(identifiers.columns)), scope)
+    complete = F.array_contains("kinds", 1) & (F.size("kinds") > 1)
+    return secrets.where("kind = 3").unionAll(endpoints.where(complete).select("row", "part.*"))
 
 
 def _listed(spans: Column) -> Column:

@@ -4,11 +4,12 @@ Each source has a weight for every phase of the training. Their mean decides how
 many words the mix takes from the source; how they change decides when. Documents
 stand in a fixed random order within their source. The mix goes through that
 order as often as the target asks for, and stops within it where the target is
-met. A document's place in the order is the share of the source's demand met
-before it, so inverting the cumulative demand gives its position in training.
+met. The words of its source that come before a document are the demand met so far;
+inverting the cumulative demand gives the document's position in training. Those words
+are summed for thousands of stretches of the order and interpolated within each.
 
 A null text has no words, and null is a source like any other. Rows repeated in
-full are taken alike.
+full stand at one place; if the mix stops there, it takes only as many as it needs.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ PHASE_WEIGHTS = ((4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0))
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
-#: Plans for more sources than this are joined by a shuffle.
-BROADCAST_SOURCES = 100_000
+#: Larger plans are joined by a shuffle. A source has at most 4,096 rows, of some 150 bytes.
+BROADCAST_ROWS = 400_000
 
 _ORDER_BITS = 62
 _BUCKET_BITS = 12
@@ -75,14 +76,18 @@ def targets(sources: DataFrame, share: float = MIX_SHARE, repeats: int = MAX_REP
     )
 
 
+def _bucket() -> Column:
+    return F.shiftright("place", _ORDER_BITS - _BUCKET_BITS)
+
+
 def plan_mix(sizes: DataFrame, schedules=turn_schedules) -> DataFrame:
-    """One row per source: its size, target and phases, and where in its order the mix stops.
+    """One row per source and bucket of its order: where the mix stops, and the words before the bucket.
 
-    ``rounds`` is how often every document is taken, ``stop_place`` the place of the
-    document at which the last round ends and ``stop_words`` what it still gives.
-    The end is found among the documents of one bucket of the order.
+    Each has its source's size, target and phases. ``rounds`` is how often every document
+    is taken, ``stop_place`` the place at which the last round ends and ``stop_words`` what
+    the documents there still give. The end is found among the places of one bucket.
     """
-    bucket = F.shiftright("place", _ORDER_BITS - _BUCKET_BITS)
+    bucket = _bucket()
     buckets = sizes.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words")).checkpoint()
     sources = targets(schedules(buckets.groupBy("source").agg(F.sum("words").alias("source_size"))))
     sources = sources.withColumn(
@@ -95,14 +100,16 @@ def plan_mix(sizes: DataFrame, schedules=turn_schedules) -> DataFrame:
     last = ends.join(sources, same).where(
         (F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words"))
     ).select(ends["source"].alias("of"), F.col("bucket").alias("stop_bucket"), (F.col("rest") - F.col("before")).alias("missing"))
-    near = sizes.join(last, F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("stop_bucket")))
+    near = sizes.join(last, F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("stop_bucket"))).groupBy(
+        "of", "place", "missing"
+    ).agg(F.sum("size").alias("size"))
     inside = F.sum("size").over(Window.partitionBy("of").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     left = F.col("missing") - F.coalesce("inside", F.lit(0))
     stops = near.withColumn("inside", inside).where(left > 0).groupBy("of").agg(
         F.max(F.struct("place", left.alias("words"))).alias("stop")
     )
-    return sources.join(stops, sources["source"].eqNullSafe(F.col("of")), "left").select(
-        "source",
+    planned = sources.join(stops, sources["source"].eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("of"),
         "source_size",
         "target",
         "phases",
@@ -110,22 +117,36 @@ def plan_mix(sizes: DataFrame, schedules=turn_schedules) -> DataFrame:
         F.coalesce("stop.place", F.lit(-1)).alias("stop_place"),
         F.coalesce("stop.words", F.lit(0)).alias("stop_words"),
     )
+    return ends.join(planned, F.col("source").eqNullSafe(F.col("of"))).drop("source").checkpoint()
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give each row the plan of its source, leaving the rows where they are unless there are very many sources."""
-    plan = plan.withColumnRenamed("source", "of").checkpoint()
-    small = plan.count() <= BROADCAST_SOURCES
-    return rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("of")))
+    """Give each row the plan of its source and bucket, leaving the rows where they are unless the plan is very large."""
+    small = plan.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("of")) & (_bucket() == F.col("bucket")))
 
 
-def _last_round(size: Column) -> Column:
-    """Words that the unfinished last round takes from a document."""
-    return (
-        F.when(F.col("place") < F.col("stop_place"), size)
-        .when(F.col("place") == F.col("stop_place"), F.least(size, F.col("stop_words")))
-        .otherwise(0)
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows of each source from 0. They are all alike, so tasks number their own and add those before."""
+    held = rows.withColumn("task", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = held.groupBy("source", "task").count().select(
+        F.col("source").alias("__source"), F.col("task").alias("__task"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before")
     )
+    within = F.row_number().over(Window.partitionBy("source", "task").orderBy("place")) - 1
+    same = F.col("source").eqNullSafe(F.col("__source")) & (F.col("task") == F.col("__task"))
+    return held.withColumn("number", within).join(tasks, same).withColumn("number", F.col("number") + F.col("__before")).drop(
+        "task", "__source", "__task", "__before"
+    )
+
+
+def _with_last_round(rows: DataFrame, size: Column, whole: bool) -> DataFrame:
+    """Add ``last``: the words that the unfinished last round takes from each row, or whether it takes it at all."""
+    before, at = F.col("place") < F.col("stop_place"), F.col("place") == F.col("stop_place")
+    due = F.greatest(F.least(size, F.col("stop_words") - F.col("number") * size), F.lit(0))
+    every, some = (F.lit(1), (2 * due >= size).cast("int")) if whole else (size, due)
+    others = rows.where(~at).withColumn("last", F.when(before, every).otherwise(0))
+    return others.unionByName(_numbered(rows.where(at)).withColumn("last", some).drop("number"))
 
 
 def position(copy: Column) -> Column:
@@ -134,7 +155,9 @@ def position(copy: Column) -> Column:
     The source's demand up to that time is the sum of its phase weights so far;
     the position is where that sum reaches the share of the target met before.
     """
-    met = (copy + F.col("place") / float(1 << _ORDER_BITS)) * F.col("source_size") / F.col("target")
+    width = 1 << (_ORDER_BITS - _BUCKET_BITS)
+    inside = F.col("words") * ((F.col("place") % width) / float(width))
+    met = (copy * F.col("source_size") + F.col("before") + inside) / F.col("target")
     total = F.aggregate("phases", F.lit(0.0), lambda so_far, w: so_far + w)
     start = F.struct(F.least(met, F.lit(1.0)).alias("left"), F.lit(0.0).alias("phase"))
     share = lambda w: w / total
@@ -159,13 +182,10 @@ def training_order(documents: DataFrame, schedules=turn_schedules) -> DataFrame:
     names = documents.columns
     plan = plan_mix(measured(documents).checkpoint(), schedules)
     place = documents.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("document"), "source", _order().alias("place"))
-    whole = F.when(F.col("place") < F.col("stop_place"), 1).when(
-        (F.col("place") == F.col("stop_place"))
-        & (2 * F.col("stop_words") >= F.regexp_count("document.text", F.lit(WORD_PATTERN))), 1
-    ).otherwise(0)
-    copies = (F.col("rounds") + whole).cast("int")
-    mixed = _with_plan(place, plan).where(F.col("target") > 0).withColumn("copies", copies)
-    rows = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    size = F.coalesce(F.regexp_count("document.text", F.lit(WORD_PATTERN)), F.lit(0))
+    mixed = _with_last_round(_with_plan(place, plan).where(F.col("target") > 0), size, whole=True)
+    copies = (F.col("rounds") + F.col("last")).cast("int")
+    rows = mixed.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     placed = rows.select("document", position(F.col("copy")).alias("position"))
     return placed.orderBy("position").select("document.*")
 
@@ -174,10 +194,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document, in the order in which training first meets them."""
     checkpoint_root(spark)
     sizes = measured(spark.read.parquet(table_path(data_dir, "documents"))).checkpoint()
-    plan = plan_mix(sizes)
-    taken = F.col("rounds") * F.col("size") + _last_round(F.col("size"))
+    taken = F.col("rounds") * F.col("size") + F.col("last")
     return (
-        _with_plan(sizes, plan)
+        _with_last_round(_with_plan(sizes, plan_mix(sizes)), F.col("size"), whole=False)
         .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
                 F.when(taken > 0, position(F.lit(0))).alias("position"))
         .orderBy("position", "doc_id")
