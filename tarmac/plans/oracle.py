@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from tarmac.operators.conditions import CONDITION_COLUMNS, MIN_SHARE
 from tarmac.operators.enrich import AIRPORT_DETAILS
 from tarmac.schemas import (
     AIRLINES_SCHEMA,
@@ -336,6 +337,15 @@ FROM modeling GROUP BY GROUPING SETS (
     (ORIGIN_STATE, ORIGIN_AIRPORT, MONTH), (AIRLINE, ORIGIN_STATE, ORIGIN_AIRPORT, MONTH)
 )"""
 
+_CONDITION_VALUES = ", ".join(f"'{name}=' || {name} AS {name}" for name in CONDITION_COLUMNS)
+_CONDITIONS = BASE_CTES + f""",
+named AS (SELECT IS_DELAYED, {_CONDITION_VALUES} FROM modeling)
+SELECT list_sort(list_filter([{', '.join(CONDITION_COLUMNS)}], lambda c: c IS NOT NULL)) AS conditions,
+  count(*) AS flights, avg(IS_DELAYED) AS delayed_rate,
+  avg(IS_DELAYED) / nullif((SELECT avg(IS_DELAYED) FROM modeling), 0) AS lift
+FROM named GROUP BY CUBE ({', '.join(CONDITION_COLUMNS)})
+HAVING count(*) / (SELECT count(*) FROM modeling) >= {MIN_SHARE} AND grouping({', '.join(CONDITION_COLUMNS)}) < 255"""
+
 _PLANNED = "epoch(try_cast(printf('%04d-%02d-%02d', YEAR, MONTH, DAY) AS DATE)) / 60 + SCHEDULED_DEPARTURE_MINUTES"
 _CONGESTION = BASE_CTES + f""",
 planned AS (SELECT RECORD_ID, ORIGIN_AIRPORT, {_PLANNED} AS t FROM modeling),
@@ -430,6 +440,7 @@ SELECT m.ROUTE, MONTH, flights, delayed_rate, route_delayed_rate, delayed_rate -
     "peak_parking_demand": _PARKING,
     "airport_congestion_features": _CONGESTION,
     "delay_cube": _CUBE,
+    "delay_conditions": _CONDITIONS,
     "streaming_airline_delay_summary": BASE_CTES + "SELECT AIRLINE, count(*) AS flights, avg(ARRIVAL_DELAY) AS avg_arrival_delay, avg(CASE WHEN ARRIVAL_DELAY > 15 THEN 1 ELSE 0 END) AS delayed_rate FROM fl WHERE coalesce(CANCELLED, 0) = 0 AND coalesce(DIVERTED, 0) = 0 AND ARRIVAL_DELAY IS NOT NULL GROUP BY AIRLINE",
     "streaming_cancellation_counts": BASE_CTES + "SELECT CANCELLATION_REASON AS reason, count(*) AS flights FROM fl WHERE CANCELLED = 1 GROUP BY CANCELLATION_REASON",
     "streaming_delay_rate_by_month": BASE_CTES + "SELECT MONTH, count(*) AS flights, avg(IS_DELAYED) AS delayed_rate FROM modeling GROUP BY MONTH ORDER BY MONTH",

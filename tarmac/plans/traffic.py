@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import airport_traffic, cube, influence, period_summaries, route_shifts
+from tarmac.operators import airport_traffic, conditions, counterparts, cube, influence, period_summaries, route_shifts
 from tarmac.operators.features import completed_flights
-from tarmac.plans.inputs import labelled_rows, new_output_dir, study_tables
+from tarmac.plans.inputs import labelled_rows, modeling_rows, new_output_dir, schedule_rows, study_tables
 from tarmac.sources.tables import table_path
 
 
@@ -45,6 +45,16 @@ def delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.delay_cube(labelled_rows(spark, data_dir), study_tables(spark, data_dir)["airports"])
 
 
+def delay_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of conditions known before departure, with the delayed share of the flights that meet them."""
+    return conditions.delay_conditions(modeling_rows(spark, data_dir, with_reference=False))
+
+
+def schedule_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upcoming flight with its counterpart of the year before."""
+    return counterparts.schedule_counterparts(schedule_rows(spark, data_dir), study_tables(spark, data_dir)["flights"])
+
+
 def stored_period_summaries(spark: SparkSession, data_dir: str, periods: list[tuple] | None = None) -> DataFrame:
     """Write the daily summaries of all carriers, and answer the periods (by default all months and years) from them."""
     target = new_output_dir(spark, data_dir, "daily_summaries")

@@ -66,6 +66,7 @@ JOBS = {
     "peak_parking_demand": traffic.peak_parking_demand,
     "airport_congestion_features": traffic.airport_congestion_features,
     "delay_cube": traffic.delay_cube,
+    "delay_conditions": traffic.delay_conditions,
     "streaming_airline_delay_summary": streams.airline_delays,
     "streaming_cancellation_counts": streams.cancellations,
     "streaming_delay_rate_by_month": streams.monthly_delays,
