@@ -7,9 +7,10 @@ probing (pair, 1), (pair, 2) and so on up to the first miss.
 
 All pairs are counted, whatever their words. They are dealt by hash to parts of
 a bounded size, and each part makes its own piece of the filter and the sums of
-its contexts. As many parts as fit into a slice are broadcast together, and the
-scores are summed over the slices, so a larger corpus takes more slices and
-never a larger one.
+its contexts. As many parts as fit into a slice are broadcast together. A larger
+corpus takes more slices and never a larger one. The pairs of the scored texts are
+dealt out once, into one folder per slice, so each slice reads only its own pairs
+and the work grows in step with the corpus.
 
 A word w after context h has the probability
 
@@ -26,16 +27,19 @@ Null counts as an empty text, which holds the end token alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import mix, text_slices, word_hashes
-from tarmac.session import checkpoint_root
+from tarmac.session import checkpoint_root, shared_path
 from tarmac.sources.tables import table_path
 
 #: Words whose shares are broadcast, at most; 16 bytes each on every worker. The shares of others are joined.
@@ -48,6 +52,9 @@ SLICE_CONTEXTS = 1 << 22
 PART_TOKENS = 1 << 21
 #: The pairs of a context with more tokens are spread over all parts.
 BUSY_TOKENS = 1 << 21
+#: Tokens and texts of scored documents that are dealt out together, about.
+CHUNK_TOKENS = 1 << 20
+CHUNK_TEXTS = 1 << 14
 BITS_PER_ENTRY = 10
 PROBES = 6
 SMOOTHING = 0.1
@@ -72,9 +79,9 @@ def after_which(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each context and the word after it."""
+    """One 64-bit hash for each context and the word after it, of which the lower 32 bits count."""
     with np.errstate(over="ignore"):
-        return mix(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64))
+        return mix(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint32))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], keys_of, counted, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
@@ -145,8 +152,10 @@ class Parts:
     def __init__(self, count: int, busy: np.ndarray) -> None:
         self.count, self.busy = count, busy
 
-    def of(self, contexts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        keys = np.where(_places(self.busy, contexts) >= 0, pairs, contexts.view(np.uint64))
+    def of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        keys = contexts.view(np.uint64).copy()
+        spread = np.flatnonzero(_places(self.busy, contexts) >= 0)
+        keys[spread] = pair_hashes(contexts[spread], words[spread])
         return (keys % np.uint64(self.count)).astype(np.int64)
 
 
@@ -160,6 +169,11 @@ def rounded_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 2.0 ** (levels - 1), 0.0)
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end of the last one."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
+
+
 def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     """One binary value for each run of values between two edges."""
     offsets = (edges * values.itemsize).astype(np.int32)
@@ -176,25 +190,28 @@ def pair_model(texts: DataFrame, parts: Parts) -> DataFrame:
     def keys(column):
         tokens, bounds = with_ends(column)
         before = after_which(tokens, bounds)
-        return np.stack([before.view(np.uint64), pair_hashes(before, tokens)])
+        return np.stack([before, tokens])
 
     def dealt(keys):
-        pairs, first, counts = np.unique(keys[1], return_index=True, return_counts=True)
-        contexts = keys[0][first].view(np.int64)
-        part = parts.of(contexts, pairs)
-        order = np.argsort(part, kind="stable")
+        _, first, counts = np.unique(pair_hashes(*keys), return_index=True, return_counts=True)
+        contexts, words = keys[:, first]
+        part = parts.of(contexts, words)
+        # Equal contexts lie side by side, where the shuffle's compression removes the repeats.
+        order = np.lexsort((contexts, part))
         part = part[order]
-        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        columns = [contexts[order], pairs[order], counts[order].astype(np.uint32)]
+        edges = _runs(part)
+        columns = [contexts[order], words[order].astype(np.uint32), counts[order].astype(np.uint32)]
         return pa.RecordBatch.from_arrays(
             [pa.array(part[edges[:-1]].astype(np.int32)), *(_packed(values, edges) for values in columns)],
-            names=["part", "contexts", "pairs", "counts"],
+            names=["part", "contexts", "words", "counts"],
         )
 
     def fill(key, rows):
-        pairs, first, place = np.unique(_unpacked(rows["pairs"], np.uint64), return_index=True, return_inverse=True)
+        contexts = _unpacked(rows["contexts"], np.int64)
+        pairs = pair_hashes(contexts, _unpacked(rows["words"], np.uint32))
+        pairs, first, place = np.unique(pairs, return_index=True, return_inverse=True)
         counts = np.bincount(place, _unpacked(rows["counts"], np.uint32))
-        contexts, owner = np.unique(_unpacked(rows["contexts"], np.int64)[first], return_inverse=True)
+        contexts, owner = np.unique(contexts[first], return_inverse=True)
         levels = levels_of(counts)
         found = {
             "part": key[0].as_py(),
@@ -209,7 +226,7 @@ def pair_model(texts: DataFrame, parts: Parts) -> DataFrame:
     schema = pa.schema([("part", pa.int32()), ("n_contexts", pa.int64()), ("contexts", pa.binary()),
                         ("stored", pa.binary()), ("once", pa.binary()), ("bits", pa.binary())])
     counted = texts.select("text").mapInArrow(
-        lambda batches: _gathered(batches, keys, dealt), "part int, contexts binary, pairs binary, counts binary"
+        lambda batches: _gathered(batches, keys, dealt), "part int, contexts binary, words binary, counts binary"
     )
     return counted.groupBy("part").applyInArrow(
         fill, "part int, n_contexts long, contexts binary, stored binary, once binary, bits binary"
@@ -315,42 +332,84 @@ def _slice_edges(model: DataFrame, parts: int, slice_bits: int) -> list[int]:
     return [*edges, parts]
 
 
-def _score_pass(batches, words: FrequentWords, parts: Parts, model: Slice, room: float) -> Iterator[pa.RecordBatch]:
-    """Scores of the tokens whose pairs belong to one slice.
+#: The slice number under which the scored documents themselves are kept.
+_DOCUMENTS = -1
+
 
-    Yields doc_id, row_key and, per text, its tokens, the sum of the logarithms of
-    the shares of its frequent words, and what contexts change in that sum. Words
-    whose shares are still to be joined come with their count after their context
-    and its ``rest``.
+def _deal(
+    batches: Iterator[pa.RecordBatch], words: FrequentWords, parts: Parts, edges: list[int], room: float, id_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
+    """Deal the tokens of the scored texts to the slices that know their pairs.
+
+    Texts are taken in chunks. A chunk gives one row with its documents, their numbers of
+    tokens and the sums of the logarithms of the shares of their frequent words. It also
+    gives one row per slice with the context, the word and the text of each token. A word
+    is its number among the frequent ones, or -1; the hashes of the others follow in order.
     """
     own = np.append(np.log10((words.counts + SMOOTHING) / room), 0.0)
+    chunk = TaskContext.get().partitionId() << 32
+
+    def dealt(held):
+        tokens = np.concatenate([found[0] for found in held])
+        sizes = np.concatenate([np.diff(found[1]) for found in held])
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        before, number = after_which(tokens, bounds), words.numbers(tokens)
+        ids = pa.concat_arrays([found[2] for found in held])
+        whole = np.array([0, len(ids)])
+        plain = np.add.reduceat(own[number], bounds[:-1])
+        slices = np.searchsorted(edges, parts.of(before, tokens), side="right") - 1
+        order = np.lexsort((before, slices))
+        slices, number, tokens = slices[order], number[order], tokens[order]
+        runs, rare = _runs(slices), np.flatnonzero(number < 0)
+        text = np.repeat(np.arange(len(sizes)), sizes)[order]
+        n = len(runs) - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([_DOCUMENTS], pa.int32()), pa.array([chunk]), pa.ListArray.from_arrays(pa.array(whole, pa.int32()), ids),
+             _packed(sizes, whole), _packed(plain, whole), *[pa.nulls(1, pa.binary())] * 4], names=names)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(slices[runs[:-1]], pa.int32()), pa.array([chunk] * n), pa.nulls(n, pa.list_(id_type)),
+             *[pa.nulls(n, pa.binary())] * 2, _packed(before[order], runs), _packed(number.astype(np.int32), runs),
+             _packed(text.astype(np.int32), runs), _packed(tokens[rare], np.searchsorted(rare, runs))], names=names)
+
+    names = ["slice", "chunk", "ids", "sizes", "plain", "contexts", "words", "texts", "rare"]
+    held, n_tokens, n_texts = [], 0, 0
     for batch in batches:
         for texts in text_slices(batch, "text"):
-            tokens, bounds = with_ends(texts.column("text"))
-            before = after_which(tokens, bounds)
-            pairs = pair_hashes(before, tokens)
-            part = parts.of(before, pairs)
-            mine = np.flatnonzero((part >= model.start) & (part < model.end))
-            number = words.numbers(tokens[mine])
-            stored, rest = model.sums(before[mine])
-            count = rounded_counts(model.levels(pairs[mine], part[mine]))
+            held.append((*with_ends(texts.column("text")), texts.column("doc_id")))
+            n_tokens, n_texts = n_tokens + len(held[-1][0]), n_texts + len(texts)
+            if n_tokens >= CHUNK_TOKENS or n_texts >= CHUNK_TEXTS:
+                yield from dealt(held)
+                held, n_tokens, n_texts, chunk = [], 0, 0, chunk + 1
+    if held:
+        yield from dealt(held)
+
+
+def _score_pass(batches: Iterator[pa.RecordBatch], words: FrequentWords, parts: Parts, model: Slice, room: float) -> Iterator[pa.RecordBatch]:
+    """What contexts change in the sums of the texts of each chunk, from the tokens dealt to one slice.
+
+    Words whose shares are still to be joined come with their text, their count after
+    their context and its ``rest``.
+    """
+    own = np.append(np.log10((words.counts + SMOOTHING) / room), 0.0)
+    for batch in batches:
+        for row in range(len(batch)):
+            contexts, number, text, rare = (
+                np.frombuffer(batch.column(name)[row].as_buffer(), dtype=kind)
+                for name, kind in (("contexts", np.int64), ("words", np.int32), ("texts", np.int32), ("rare", np.int64))
+            )
             common, share = number >= 0, own[number]
-            plain, gain = np.zeros(len(tokens)), np.zeros(len(tokens))
-            plain[mine] = share * common
-            gain[mine] = np.where(common, np.log10(count + rest * 10.0**share) - share, 0.0) - np.log10(stored + rest)
-            lone = mine[~common]
-            edges = pa.array(np.searchsorted(lone, bounds).astype(np.int32))
-            rare = (tokens[lone], count[~common].astype(np.float32), rest[~common].astype(np.int32))
+            tokens = np.append(words.tokens, 0)[number]
+            tokens[~common] = rare
+            stored, rest = model.sums(contexts)
+            count = rounded_counts(model.levels(pair_hashes(contexts, tokens), parts.of(contexts, tokens)))
+            gain = np.where(common, np.log10(count + rest * 10.0**share) - share, 0.0) - np.log10(stored + rest)
+            gains = np.bincount(text, gain)
+            one = pa.array([0, len(rare)], pa.int32())
+            lone = (text[~common], rare, count[~common].astype(np.float32), rest[~common].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [
-                    texts.column("doc_id"),
-                    texts.column("row_key"),
-                    pa.array(np.diff(bounds)),
-                    pa.array(np.add.reduceat(plain, bounds[:-1])),
-                    pa.array(np.add.reduceat(gain, bounds[:-1])),
-                    *(pa.ListArray.from_arrays(edges, pa.array(values)) for values in rare),
-                ],
-                names=["doc_id", "row_key", "n_tokens", "plain", "gain", "rare", "counts", "rests"],
+                [batch.column("chunk").slice(row, 1), _packed(gains, np.array([0, len(gains)])),
+                 *(pa.ListArray.from_arrays(one, pa.array(values)) for values in lone)],
+                names=["chunk", "gains", "texts", "rare", "counts", "rests"],
             )
 
 
@@ -366,8 +425,9 @@ def score_texts(
     base_score (log10 probability from the words' own shares) and score (log10
     probability by the pair model). Repeated rows get one result each.
     """
-    checkpoint_root(documents.sparkSession)
-    context = documents.sparkSession.sparkContext
+    spark = documents.sparkSession
+    folder = shared_path(spark, "word-pairs", uuid.uuid4().hex)
+    context = spark.sparkContext
     counts = word_counts(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = total + SMOOTHING * (distinct + 1)
@@ -379,53 +439,75 @@ def score_texts(
     model = pair_model(training, parts).checkpoint()
     busy = _busy_sums(model, parts.busy)
     edges = _slice_edges(model, parts.count, slice_bits)
-    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    fields = [f"doc_id {documents.schema['doc_id'].dataType.simpleString()}", "row_key long", "n_tokens long",
-              "plain double", "gain double", "rare array<bigint>", "counts array<float>", "rests array<int>"]
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = (f"slice int, chunk long, ids array<{id_type}>, sizes binary, plain binary, "
+              "contexts binary, words binary, texts binary, rare binary")
+
+    def deal(batches):
+        first = next(batches, None)
+        if first is not None:
+            every = (batch for some in ([first], batches) for batch in some)
+            yield from _deal(every, words.value, parts, edges, room, first.schema.field("doc_id").type)
+
+    dealt = documents.select("doc_id", "text").mapInArrow(deal, schema)
+    dealt.write.partitionBy("slice").option("compression", "zstd").parquet(folder)
+    dealt = spark.read.schema(schema).parquet(folder)
     passes = []
-    for start, end in zip(edges, edges[1:]):
+    for number, (start, end) in enumerate(zip(edges, edges[1:])):
         rows = model.where(F.col("part").between(start, end - 1)).toArrow()
         piece = context.broadcast(Slice(start, end, rows, busy))
 
         def score(batches, piece=piece):
             return _score_pass(batches, words.value, parts, piece.value, room)
 
-        passes.append(keyed.mapInArrow(score, ", ".join(fields)).checkpoint())
+        own = dealt.where(F.col("slice") == number).select("chunk", "contexts", "words", "texts", "rare")
+        passes.append(own.mapInArrow(
+            score, "chunk long, gains binary, texts array<int>, rare array<bigint>, counts array<float>, rests array<int>"
+        ).checkpoint())
         piece.destroy()
-    return _summed(passes, counts.where(F.col("n") < least), total, room)
+    scored = dealt.where(F.col("slice") == _DOCUMENTS).select("chunk", "ids", "sizes", "plain")
+    return _summed(scored, reduce(DataFrame.unionAll, passes), counts.where(F.col("n") < least), total, room, id_type)
 
 
-def _summed(passes: list[DataFrame], counts: DataFrame, total: int, room: float) -> DataFrame:
+def _summed(scored: DataFrame, passes: DataFrame, counts: DataFrame, total: int, room: float, id_type: str) -> DataFrame:
     """Add up the passes, with the shares of the words that were too rare to be broadcast."""
-    every = reduce(DataFrame.unionAll, [found.drop("doc_id", "n_tokens") for found in passes])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        own = rows.filter(pc.is_valid(rows["ids"]))
+        ids = own["ids"].combine_chunks().flatten()
+        gain = np.zeros(len(ids))
+        for gains in rows["gains"].drop_null():
+            values = np.frombuffer(gains.as_buffer())
+            gain[: len(values)] += values
+        columns = [np.full(len(ids), own["chunk"][0].as_py()), np.arange(len(ids), dtype=np.int32), ids,
+                   _unpacked(own["sizes"], np.int64), _unpacked(own["plain"], np.float64), gain]
+        return pa.table(columns, names=["chunk", "at", "doc_id", "n_tokens", "plain", "gain"])
+
+    texts = (
+        scored.unionByName(passes.select("chunk", "gains"), allowMissingColumns=True)
+        .groupBy("chunk")
+        .applyInArrow(add_up, f"chunk long, at int, doc_id {id_type}, n_tokens long, plain double, gain double")
+    )
     share = (F.coalesce("n", F.lit(0)) + SMOOTHING) / room
     rare = (
-        every.select("row_key", F.inline(F.arrays_zip("rare", "counts", "rests")))
-        .toDF("row_key", "token", "count", "rest")
+        passes.select("chunk", F.inline(F.arrays_zip("texts", "rare", "counts", "rests")))
+        .toDF("chunk", "at", "token", "count", "rest")
         .join(counts, "token", "left")
-        .groupBy("row_key")
+        .groupBy("chunk", "at")
         .agg(
             F.sum(F.log10(share)).alias("shares"),
             F.sum(F.log10(F.col("count") + F.col("rest") * share)).alias("after"),
             F.count_if(F.col("n").isNull()).alias("unmet"),
         )
     )
-    sums = every.groupBy("row_key").agg(F.sum("plain").alias("plain"), F.sum("gain").alias("gain"), F.count("*").alias("rows"))
-    # Rows that repeat id and text have one key, and each adds the same to its sums.
-    copies = F.col("rows") / len(passes)
-    figures = sums.join(rare, "row_key", "left").select(
-        "row_key",
-        (F.coalesce("unmet", F.lit(0)) / copies).cast("long").alias("unmet"),
-        ((F.col("plain") + F.coalesce("shares", F.lit(0.0))) / copies).alias("base_score"),
-        ((F.col("plain") + F.col("gain") + F.coalesce("after", F.lit(0.0))) / copies).alias("score"),
-    )
-    return passes[0].select("doc_id", "row_key", "n_tokens").join(figures, "row_key").select(
+    return texts.join(rare, ["chunk", "at"], "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("unmet")).alias("n_known"),
+        (F.col("n_tokens") - F.coalesce("unmet", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+        (F.col("plain") + F.coalesce("shares", F.lit(0.0))).alias("base_score"),
+        (F.col("plain") + F.col("gain") + F.coalesce("after", F.lit(0.0))).alias("score"),
     )
 
 
