@@ -49,7 +49,7 @@ def feature_drift(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     def gap(old: str, new: str):
         return F.abs(F.try_divide(F.col(old), F.col("all_old")) - F.try_divide(F.col(new), F.col("all_new")))
 
-    measured = F.max("all_old") * F.max("all_new") > 0
+    measured = (F.max("all_old") > 0) & (F.max("all_new") > 0)
     distance = F.when(F.col("feature").isin(NUMBERS), F.max(F.when(F.col("known"), gap("old_upto", "new_upto"))))
     unseen = F.sum(F.when(F.col("known") & (F.col("old") == 0), F.col("new")).otherwise(0))
     return shares.groupBy(*keys).agg(

@@ -78,6 +78,22 @@ def test_forest_is_reproducible_and_better_than_chance(spark, data):
     assert abs(imp.sum() - 1.0) < 1e-9 and (imp >= 0).all()
 
 
+def test_majority_baseline_predicts_the_commonest_training_class(data):
+    common = max(data.class_counts, key=data.class_counts.get)
+    scored = classify.score(classify.fit_majority(data), data.test)
+    assert {r[0] for r in scored.select("probability").distinct().collect()} == {float(common)}
+    assert scored.count() == data.test.count()
+
+
+def test_forest_importance_is_ranked_and_named(spark, data):
+    model = classify.fit_forest(data)
+    values = dict(zip(data.encoding.names(), model.stages[-1].featureImportances.toArray()))
+    rows = classify.forest_importance(spark, model, data.encoding, top_n=10).collect()
+    assert [r["rank"] for r in rows] == list(range(1, 11))
+    assert [r["importance"] for r in rows] == sorted(values.values(), reverse=True)[:10]
+    assert all(values[r["feature"]] == r["importance"] for r in rows)
+
+
 def test_saved_models_score_the_same(spark, data, scratch):
     for name in classify.MODEL_NAMES:
         model = classify.FITTERS[name](data)
