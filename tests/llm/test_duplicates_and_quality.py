@@ -104,18 +104,30 @@ def test_lines_within_one_edit_of_an_earlier_line_go(spark):
     }
 
 
-def test_embedding_links_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [1024, 16])
+def test_embedding_links_equal_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_links, "BLOCK", block)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 8))
     vectors = np.concatenate([c + rng.normal(scale=0.12, size=(15, 8)) for c in centres]).astype(np.float32)
     rows = [(i, v.tolist(), int(i % 2)) for i, v in enumerate(vectors)]
     rows += [(900, rows[0][1], 0), (901, None, 0), (902, [0.0] * 8, 0), (903, [float("nan")] * 8, 1), (904, rows[0][1], None)]
     found = embedding_links.linked_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
-    links = {r["vec_id"]: r["n_links"] for r in found.collect()}
+    found = {r["vec_id"]: r for r in found.collect()}
+    links = {i: r["n_links"] for i, r in found.items()}
     usable = [(i, np.array(v, dtype=float) / np.linalg.norm(v), label) for i, v, label in rows[:-4]]
     for i, a, label in usable:
         assert links[i] == sum(a @ b >= 0.98 for j, b, other in usable if j != i and other == label)
     assert [links[i] for i in (901, 902, 903, 904)] == [0, 0, 0, 0]
+    component = {i: i for i in found}
+    for _ in usable:
+        smallest = {
+            i: min(component[j] for j, b, other in usable if j == i or (other == label and a @ b >= 0.98)) for i, a, label in usable
+        }
+        if all(component[i] == c for i, c in smallest.items()):
+            break
+        component |= smallest
+    assert {i: (r["component_id"], r["kept"]) for i, r in found.items()} == {i: (c, c == i) for i, c in component.items()}
 
 
 @pytest.fixture(scope="module")
