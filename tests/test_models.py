@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tarmac.models import classify
+from tarmac.models import classify, forest
 from tarmac.models.classify import TrainingConfig
 from tarmac.models.encoding import fit_encoding
 from tarmac.models.metrics import roc_auc
@@ -78,6 +78,26 @@ def test_forest_is_reproducible_and_better_than_chance(spark, data):
     assert abs(imp.sum() - 1.0) < 1e-9 and (imp >= 0).all()
 
 
+def test_forest_is_the_same_however_its_branches_are_shared_out(data, monkeypatch):
+    whole = classify.fit_forest(data).stages[-1]
+    monkeypatch.setattr(forest, "LOCAL_ROWS", 800)
+    parts = classify.fit_forest(data).stages[-1]
+    assert parts.toDebugString.split("\n")[1:] == whole.toDebugString.split("\n")[1:]
+    assert parts.totalNumNodes > 12 * 3 and parts.featureImportances == whole.featureImportances
+
+
+def test_one_tree_splits_where_the_classes_part():
+    # Made-up rows: late exactly above the second of four values.
+    codes = forest.Codes([np.array([1.0, 2.0, 3.0])], [])
+    rows = np.zeros(400, codes.rows)
+    rows["f0"] = np.arange(400) % 4
+    rows["late"], rows["copies"] = rows["f0"] > 1, 1
+    rules = forest.Rules(seed=1, trees=1, max_depth=3, min_leaf=20, weights=(1.0, 1.0))
+    nodes = forest.grow(codes, rules, 0, 1, rows).sort_values("node")
+    assert nodes[["node", "on_time", "late", "feature"]].to_numpy().tolist() == [[1, 200, 200, 0], [2, 200, 0, -1], [3, 0, 200, -1]]
+    assert nodes["threshold"].iloc[0] == 2.0 and nodes["gain"].iloc[0] == pytest.approx(0.5)
+
+
 def test_majority_baseline_predicts_the_commonest_training_class(data):
     common = max(data.class_counts, key=data.class_counts.get)
     scored = classify.score(classify.fit_majority(data), data.test)
