@@ -98,6 +98,24 @@ def test_one_tree_splits_where_the_classes_part():
     assert nodes["threshold"].iloc[0] == 2.0 and nodes["gain"].iloc[0] == pytest.approx(0.5)
 
 
+def test_large_nodes_count_only_the_smaller_side_of_a_split(monkeypatch):
+    # Made-up rows: lateness depends on all features a little, so that splits are uneven.
+    draw = np.random.default_rng(5)
+    codes = forest.Codes([np.arange(7.0), np.arange(3.0)], [40, 5])
+    rows = np.zeros(60_000, codes.rows)
+    for f, n in enumerate((8, 4, 40, 5)):
+        rows[f"f{f}"] = draw.integers(0, n, len(rows))
+    rows["late"] = draw.random(len(rows)) < 0.1 + 0.02 * rows["f0"] + 0.01 * (rows["f2"] % 7) + 0.03 * rows["f1"]
+    rows["copies"] = 1 + draw.integers(0, 2, len(rows))
+    rules = forest.Rules(seed=3, trees=1, max_depth=9, min_leaf=20, weights=(1.0, 2.0))
+    counted, count = [], forest._Counter.counts
+    monkeypatch.setattr(forest._Counter, "counts", lambda self, chosen: counted.append(len(chosen)) or count(self, chosen))
+    by_side = forest.grow(codes, rules, 0, 1, rows).sort_values("node", ignore_index=True)
+    assert counted[0] == len(rows) and sum(counted[1:]) < 9 * len(rows) / 2
+    monkeypatch.setattr(forest, "_FEW_ROWS", len(rows))
+    assert by_side.equals(forest.grow(codes, rules, 0, 1, rows).sort_values("node", ignore_index=True))
+
+
 def test_majority_baseline_predicts_the_commonest_training_class(data):
     common = max(data.class_counts, key=data.class_counts.get)
     scored = classify.score(classify.fit_majority(data), data.test)
