@@ -116,6 +116,14 @@ def test_large_nodes_count_only_the_smaller_side_of_a_split(monkeypatch):
     assert by_side.equals(forest.grow(codes, rules, 0, 1, rows).sort_values("node", ignore_index=True))
 
 
+def test_scores_are_compared_with_their_copies(spark):
+    before = spark.createDataFrame([(1, 0.5), (1, 0.5), (2, None)], "id int, p double")
+    after = spark.createDataFrame([(1, 0.5), (1, 0.25), (2, None)], "id int, p double")
+    assert classify.compare_scores(before, before) == (3, 0)
+    assert classify.compare_scores(before, after) == (3, 1)
+    assert classify.compare_scores(before.limit(0), before.limit(0)) == (0, 0)
+
+
 def test_majority_baseline_predicts_the_commonest_training_class(data):
     common = max(data.class_counts, key=data.class_counts.get)
     scored = classify.score(classify.fit_majority(data), data.test)
