@@ -35,3 +35,12 @@ def test_flights_of_one_record_follow_nulls_first(spark):
     for n in (1, 2, 4, 6):
         assert {tuple(r) for r in scan_first_n(flights, n).select(wanted).collect()} == set(ordered[:n])
         assert [tuple(r) for r in table_preview(flights, n).select(wanted).collect()] == ordered[:n]
+
+
+def test_missing_values_of_an_export_are_looked_up_in_a_set(spark, scratch):
+    # Comparing every text with each of the tokens in turn made exports slow to read.
+    with open(f"{scratch}/airlines.csv", "w") as f:
+        f.write("IATA_CODE,AIRLINE\nN/A,Made up\nXX,null\nYY,Nan\n")
+    table = read_airlines(spark, f"{scratch}/airlines.csv")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted([(None, "Made up"), ("XX", None), ("YY", "Nan")], key=str)
+    assert "INSET" in table._jdf.queryExecution().optimizedPlan().toString()
