@@ -124,6 +124,12 @@ def test_scores_are_compared_with_their_copies(spark):
     assert classify.compare_scores(before.limit(0), before.limit(0)) == (0, 0)
 
 
+def test_training_rows_are_stored_compressed(spark, data):
+    # Files, not uncompressed checkpoints: a row of the split takes less than its 16 columns of 8 bytes.
+    files = data.split.inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
+
+
 def test_majority_baseline_predicts_the_commonest_training_class(data):
     common = max(data.class_counts, key=data.class_counts.get)
     scored = classify.score(classify.fit_majority(data), data.test)
