@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.sources.tables import export_order, read_flights, scan_first_n
+from tarmac.sources.tables import export_order, read_airlines, read_flights, scan_first_n
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
