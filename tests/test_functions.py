@@ -11,6 +11,11 @@ def test_clock_minutes_examples(spark):
     assert got == [e for _, e in cases]
 
 
+def test_clock_minutes_of_every_clock_value(spark):
+    got = [r[0] for r in spark.range(-100, 2600).coalesce(1).select(clock_minutes("id")).collect()]
+    assert got == [(v // 100 % 24) * 60.0 + v % 100 if 0 <= v <= 2400 and v % 100 < 60 else None for v in range(-100, 2600)]
+
+
 def test_clock_minutes_from_doubles_and_text(spark):
     df = spark.createDataFrame([(930.7, "930"), (float("nan"), "abc"), (float("inf"), " "), (-0.5, "2400")], "d double, s string")
     got = df.select(clock_minutes("d").alias("d"), clock_minutes("s").alias("s")).collect()
@@ -54,3 +59,20 @@ def test_round_half_even(spark):
     # Same rule as numpy: scale, round half to even, scale back.
     assert got == [float(np.round(v, 3)) for v in values]
     assert got[1] == 0.062 and got[3] == -0.002 and got[4] == 0.0
+
+
+def test_generated_code_of_modeling_rows_is_small_enough_to_be_compiled(spark, small_dir, capsys):
+    import re
+
+    from tarmac.operators.features import row_passes_modeling
+    from tarmac.plans.inputs import enriched_flights
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        row_passes_modeling(enriched_flights(spark, small_dir)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM runs methods beyond 8,000 bytes uncompiled, many times slower.
+    assert sizes and max(sizes) < 8000
