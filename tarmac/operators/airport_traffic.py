@@ -102,13 +102,15 @@ def congestion(modeling: DataFrame, flights: DataFrame, minutes: int = CONGESTIO
     planned = ((day * 1440 + clock_minutes("SCHEDULED_DEPARTURE")) * MINUTE).cast("long")
     delay = F.nanvl("DEPARTURE_DELAY", F.lit(None).cast("double"))
     left = (planned + F.round(F.greatest(delay, F.lit(0.0)) * MINUTE)).cast("long")
-    departures = flights.select("ORIGIN_AIRPORT", left.alias("moment"), delay.alias("delay")).dropna().groupBy(
+    # Stated for the columns read: a condition on the moment would compute it twice.
+    timed = flights.where(F.col("ORIGIN_AIRPORT").isNotNull() & delay.isNotNull())
+    departures = timed.select("ORIGIN_AIRPORT", left.alias("moment"), delay.alias("delay")).groupBy(
         "ORIGIN_AIRPORT", "moment"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("delay").alias("delay"))
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("delay").alias("delay")).where("moment IS NOT NULL")
     span = F.floor(F.col("moment") / width)
     spread = departures.select("*", F.explode(F.array(span, span + 1)).alias("span"))
     rows = modeling.select(RECORD_KEY, "ORIGIN_AIRPORT", planned.alias("moment"))
-    asked = rows.dropna().select("ORIGIN_AIRPORT", "moment").distinct().select(
+    asked = rows.select("ORIGIN_AIRPORT", "moment").distinct().dropna().select(
         "*", F.lit(None).cast("long").alias("n"), F.lit(None).cast("double").alias("delay"), span.alias("span")
     )
     frame = Window.partitionBy("ORIGIN_AIRPORT", "span").orderBy("moment").rangeBetween(-width, -1)
