@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from tarmac.operators.conditions import CONDITION_COLUMNS, delay_conditions
+from tarmac.operators.conditions import CONDITION_COLUMNS, _candidates, delay_conditions
 from tarmac.operators.counterparts import OTHER_NUMBER, SERVICE, cheapest_pairs, schedule_counterparts
 from tarmac.plans.inputs import schedule_rows, study_tables
 
@@ -119,3 +119,10 @@ def test_counterparts_of_a_busy_service(spark, small_dir):
     upcoming = rows(schedule, "SCHEDULE_ID", 2024, [(1, 600, 1), (2, 600, 1), (3, 700, 2), (4, 730, 3), (5, 1275, 4), (6, 2400, 5)])
     earlier = rows(flight, "RECORD_ID", 2023, [(10, 615, 1), (10, 615, 1), (11, 700, 9), (12, 725, 2), (13, 9999, 3), (14, 2330, 5)])
     assert _check(upcoming, earlier) == 4
+
+
+def test_only_sets_whose_parts_are_all_common_are_counted():
+    # Conditions 0 and 1 are values of one column, 2 and 3 of two others.
+    assert _candidates([(0,), (1,), (2,), (3,)], [0, 0, 1, 2]) == [(0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
+    assert _candidates([(0, 2), (0, 3), (1, 2), (1, 3)], [0, 0, 1, 2]) == []
+    assert _candidates([(0, 2), (0, 3), (1, 2), (2, 3)], [0, 0, 1, 2]) == [(0, 2, 3)]
