@@ -97,7 +97,10 @@ def schedule_counterparts(schedule: DataFrame, flights: DataFrame) -> DataFrame:
     entries = schedule.select("SCHEDULE_ID", F.struct(*[c for c in schedule.columns if c != "SCHEDULE_ID"]).alias("flight"))
     single = entries.groupBy("flight").agg(F.min("SCHEDULE_ID").alias("entry"))
     upcoming = _by_service(single.select("entry", "flight.*"), "entry", "upcoming")
-    next_year = flights.withColumn("YEAR", F.col("YEAR") + 1)
+    # The hash stands for the columns that are not read, so that repeated flights are found without sending whole rows.
+    whole = F.xxhash64(*flights.columns, *[F.col(c).isNull() for c in flights.columns]).alias("whole")
+    read = [c for c in SERVICE if c != "YEAR"]
+    next_year = flights.select("RECORD_ID", (F.col("YEAR") + 1).alias("YEAR"), *read, "SCHEDULED_DEPARTURE", "FLIGHT_NUMBER", whole)
     wanted = next_year.join(schedule.select(*SERVICE).distinct(), SERVICE, "left_semi").distinct()
     pairs = upcoming.join(_by_service(wanted, "RECORD_ID", "earlier"), SERVICE).select("upcoming", "earlier").mapInArrow(
         _paired, "entry long, RECORD_ID long, shift_minutes double, same_number boolean"

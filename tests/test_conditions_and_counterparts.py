@@ -126,3 +126,10 @@ def test_only_sets_whose_parts_are_all_common_are_counted():
     assert _candidates([(0,), (1,), (2,), (3,)], [0, 0, 1, 2]) == [(0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
     assert _candidates([(0, 2), (0, 3), (1, 2), (1, 3)], [0, 0, 1, 2]) == []
     assert _candidates([(0, 2), (0, 3), (1, 2), (2, 3)], [0, 0, 1, 2]) == [(0, 2, 3)]
+
+
+def test_counterparts_send_only_the_columns_they_read(spark, small_dir):
+    found = schedule_counterparts(schedule_rows(spark, small_dir), study_tables(spark, small_dir)["flights"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("TAIL_NUMBER" in line for line in grouped)
