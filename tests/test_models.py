@@ -86,6 +86,17 @@ def test_forest_is_the_same_however_its_branches_are_shared_out(data, monkeypatc
     assert parts.totalNumNodes > 12 * 3 and parts.featureImportances == whole.featureImportances
 
 
+def test_forest_scores_are_those_of_mllib_without_its_walk_down_the_trees(spark, data, monkeypatch):
+    model = classify.fit_forest(data)
+    # Made-up flights: no distance, and carriers and origins that training never saw.
+    odd = data.test.withColumn("DISTANCE", F.lit(None).cast("bigint")).withColumn("AIRLINE", F.lit("??"))
+    rows = data.test.unionByName(odd).unionByName(odd.withColumn("ORIGIN_AIRPORT", F.lit("")))
+    wanted = model.transform(rows).select("RECORD_ID", vector_to_array("probability")[1].alias("p")).collect()
+    monkeypatch.setattr(type(model.stages[-1]), "transform", None)
+    scored = classify.score(model, rows).select("RECORD_ID", "probability").collect()
+    assert len(wanted) == 3 * data.test.count() and sorted(wanted) == sorted(scored)
+
+
 def test_one_tree_splits_where_the_classes_part():
     # Made-up rows: late exactly above the second of four values.
     codes = forest.Codes([np.array([1.0, 2.0, 3.0])], [])
