@@ -97,6 +97,12 @@ def test_forest_scores_are_those_of_mllib_without_its_walk_down_the_trees(spark,
     assert len(wanted) == 3 * data.test.count() and sorted(wanted) == sorted(scored)
 
 
+def test_trees_share_one_copy_of_the_rows(data, monkeypatch):
+    # One row may be sent per tree only where a tree has too many rows for a task.
+    monkeypatch.setattr(forest, "_branches", None)
+    assert classify.fit_forest(data).stages[-1].getNumTrees == SMALL.forest_trees
+
+
 def test_one_tree_splits_where_the_classes_part():
     # Made-up rows: late exactly above the second of four values.
     codes = forest.Codes([np.array([1.0, 2.0, 3.0])], [])
