@@ -103,6 +103,17 @@ def test_trees_share_one_copy_of_the_rows(data, monkeypatch):
     assert classify.fit_forest(data).stages[-1].getNumTrees == SMALL.forest_trees
 
 
+def test_many_categories_keep_their_slots(spark):
+    # Made-up categories, with an empty one, quotes and letters beyond ASCII.
+    names = ["", "'", "é", "ß\"", *(f"C{i}" for i in range(300))]
+    enc = fit_encoding(spark.createDataFrame([(n, 1.0) for n in names], "CAT string, X double"), ["X"], ["CAT"], min_count=1)
+    sql = enc.categorical_sql()
+    found = spark.sql(sql.replace("__THIS__", "{rows}"), rows=spark.createDataFrame([(n,) for n in [*names, "unseen"]], "CAT string"))
+    assert {r.CAT: r.idx__CAT for r in found.collect()} == {**{n: float(i) for i, n in enumerate(sorted(names))}, "unseen": 304.0}
+    # No map is long: each key is compared with the value in turn.
+    assert max(part.count("unhex") for part in sql.split("map(")) < 40
+
+
 def test_one_tree_splits_where_the_classes_part():
     # Made-up rows: late exactly above the second of four values.
     codes = forest.Codes([np.array([1.0, 2.0, 3.0])], [])
